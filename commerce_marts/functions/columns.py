@@ -120,7 +120,7 @@ def money_sum(c: str | Column, scale: int = MONEY_SCALE) -> Column:
 def half_up_div(num: str | Column, den: str | Column) -> Column:
     """``num / den`` of integers rounded to an integer, ties away from zero."""
     n, d = col(num), col(den)
-    q = F.floor((F.abs(n) * 2 + d) / (d * 2)).cast("bigint")
+    q = F.call_function("div", F.abs(n) * 2 + d, d * 2).cast("bigint")
     return F.when(d > 0, F.when(n < 0, -q).otherwise(q))
 
 
