@@ -41,3 +41,39 @@ def share_of_total(value: str, partition: Sequence[str] = ()) -> Column:
 def rank_within(partition: Sequence[str], order: Sequence[Column]) -> Column:
     """Gapless 1-based position inside each partition."""
     return F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
+
+
+def ranked_running_sum(df: DataFrame, order: Sequence[Column], value: str,
+                       position_col: str = "position", running_col: str = "running",
+                       total_col: str | None = None) -> DataFrame:
+    """Global 1-based position and running sum of ``value`` in ``order``.
+
+    A window without partitions would pull every row into one task. Instead
+    the rows are range-partitioned by the order, each range computes its own
+    positions and sums, and the offsets of earlier ranges (one row per range,
+    so a small table) are added back.
+    """
+    ordered = df.orderBy(*order).withColumn("_chunk", F.spark_partition_id())
+    within = Window.partitionBy("_chunk").orderBy(*order)
+    ranked = ordered.withColumn("_pos", F.row_number().over(within)).withColumn(
+        "_run", F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    chunks = ranked.groupBy("_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s")
+    )
+    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunks.select(
+        "_chunk",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pos_off"),
+        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_run_off"),
+        F.sum("_s").over(Window.partitionBy()).alias(total_col or "_grand"),
+    )
+    if total_col is None:
+        offsets = offsets.drop("_grand")
+    # One row per range partition: bounded by the partition count.
+    return (
+        ranked.join(F.broadcast(offsets), "_chunk")
+        .withColumn(position_col, (F.col("_pos") + F.col("_pos_off")).cast("bigint"))
+        .withColumn(running_col, F.col("_run") + F.col("_run_off"))
+        .drop("_chunk", "_pos", "_run", "_pos_off", "_run_off")
+    )
