@@ -77,3 +77,33 @@ def ranked_running_sum(df: DataFrame, order: Sequence[Column], value: str,
         .withColumn(running_col, F.col("_run") + F.col("_run_off"))
         .drop("_chunk", "_pos", "_run", "_pos_off", "_run_off")
     )
+
+
+def rank_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                  rank_col: str = "rank", size_col: str | None = None) -> DataFrame:
+    """1-based position of each row inside its group, without a per-group window.
+
+    Rows are ranked in one global (group, order) ordering that is spread over
+    range partitions; subtracting each group's first position gives the rank
+    inside the group. A group holding most rows is spread over many tasks.
+    """
+    keyed = df.withColumn("_one", F.lit(1))
+    ranked = ranked_running_sum(keyed, [*[F.col(g).asc_nulls_first() for g in group], *order], "_one",
+                                position_col="_gpos", running_col="_grun")
+    starts = ranked.groupBy(*group).agg(
+        F.min("_gpos").alias("_first"), F.count(F.lit(1)).alias("_size")
+    )
+    cond = None
+    for g in group:
+        c = ranked[g].eqNullSafe(starts[g])
+        cond = c if cond is None else cond & c
+    joined = ranked.join(starts, cond).select(
+        *[ranked[c] for c in df.columns],
+        (ranked["_gpos"] - starts["_first"] + 1).cast("bigint").alias(rank_col),
+        starts["_size"].alias("_size"),
+    )
+    if size_col:
+        joined = joined.withColumnRenamed("_size", size_col)
+    else:
+        joined = joined.drop("_size")
+    return joined
