@@ -93,14 +93,16 @@ def rank_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     starts = ranked.groupBy(*group).agg(
         F.min("_gpos").alias("_first"), F.count(F.lit(1)).alias("_size")
     )
+    renamed = [f"_g{i}" for i in range(len(group))]
+    starts = starts.select(*[F.col(g).alias(r) for g, r in zip(group, renamed)], "_first", "_size")
     cond = None
-    for g in group:
-        c = ranked[g].eqNullSafe(starts[g])
+    for g, r in zip(group, renamed):
+        c = F.col(g).eqNullSafe(F.col(r))
         cond = c if cond is None else cond & c
     joined = ranked.join(starts, cond).select(
-        *[ranked[c] for c in df.columns],
-        (ranked["_gpos"] - starts["_first"] + 1).cast("bigint").alias(rank_col),
-        starts["_size"].alias("_size"),
+        *df.columns,
+        (F.col("_gpos") - F.col("_first") + 1).cast("bigint").alias(rank_col),
+        "_size",
     )
     if size_col:
         joined = joined.withColumnRenamed("_size", size_col)
