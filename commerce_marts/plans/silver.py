@@ -129,17 +129,36 @@ def clean_reviews(fact_order_review: DataFrame) -> DataFrame:
     )
 
 
-def build_silver(raw: RawTables) -> dict[str, DataFrame]:
+# Raw tables each silver model reads.
+SILVER_INPUTS: dict[str, tuple[str, ...]] = {
+    "silver_dim_customers": ("dim_customer",),
+    "silver_dim_sellers": ("dim_seller",),
+    "silver_dim_products": ("dim_product", "dim_product_category"),
+    "silver_fact_orders": ("fact_order",),
+    "silver_fact_order_items": ("fact_order_item",),
+    "silver_fact_payments": ("fact_order_payment",),
+    "silver_fact_reviews": ("fact_order_review",),
+}
+
+_BUILDERS = {
+    "silver_dim_customers": clean_customers,
+    "silver_dim_sellers": clean_sellers,
+    "silver_dim_products": translate_products,
+    "silver_fact_orders": clean_orders,
+    "silver_fact_order_items": clean_order_items,
+    "silver_fact_payments": clean_payments,
+    "silver_fact_reviews": clean_reviews,
+}
+
+
+def build_silver_model(name: str, raw) -> DataFrame:
+    """One silver model over ``raw`` (any mapping of raw table name to DataFrame)."""
+    return _BUILDERS[name](*[raw[t] for t in SILVER_INPUTS[name]])
+
+
+def build_silver(raw) -> dict[str, DataFrame]:
     """All seven silver models as lazy plans over the raw tables."""
-    return {
-        "silver_dim_customers": clean_customers(raw.dim_customer),
-        "silver_dim_sellers": clean_sellers(raw.dim_seller),
-        "silver_dim_products": translate_products(raw.dim_product, raw.dim_product_category),
-        "silver_fact_orders": clean_orders(raw.fact_order),
-        "silver_fact_order_items": clean_order_items(raw.fact_order_item),
-        "silver_fact_payments": clean_payments(raw.fact_order_payment),
-        "silver_fact_reviews": clean_reviews(raw.fact_order_review),
-    }
+    return {name: build_silver_model(name, raw) for name in _BUILDERS}
 
 
 def _job(name: str, build):

@@ -72,3 +72,27 @@ class TableStore:
 
     def row_count(self, name: str) -> int:
         return self.read(name).count()
+
+    def append(self, name: str, df: DataFrame, sort_keys: Sequence[str] = ()) -> str:
+        """Add ``df`` to an append-only table as one new published batch."""
+        path = f"{self.table_dir(name)}/b-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        out = df
+        if sort_keys:
+            out = out.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in sort_keys])
+        out.write.mode("errorifexists").parquet(path)
+        self.fs.touch(f"{path}/{PUBLISHED_MARKER}", name)
+        return path
+
+    def batches(self, name: str) -> list[str]:
+        base = self.table_dir(name)
+        names = sorted(n for n in self.fs.list_names(base) if n.startswith("b-"))
+        return [
+            f"{base}/{n}" for n in names if self.fs.exists(f"{base}/{n}/{PUBLISHED_MARKER}")
+        ]
+
+    def read_appended(self, name: str) -> DataFrame:
+        """Every published batch of an append-only table."""
+        paths = self.batches(name)
+        if not paths:
+            raise FileNotFoundError(f"table {name} has no published batch in {self.root}")
+        return self.spark.read.parquet(*paths)
