@@ -109,3 +109,18 @@ def rank_in_group(df: DataFrame, group: Sequence[str], order: Sequence[Column],
     else:
         joined = joined.drop("_size")
     return joined
+
+
+def keyed_upsert(target: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Target rows whose key is absent from the batch, plus every batch row.
+
+    Keys compare NULL-safely; the batch itself is not deduplicated.
+    """
+    if target is None:
+        return batch
+    batch_keys = batch.select(*[F.col(k).alias(f"_bk_{k}") for k in keys]).distinct()
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_bk_{k}"))
+        cond = c if cond is None else cond & c
+    return target.join(batch_keys, cond, "left_anti").unionByName(batch)

@@ -96,3 +96,30 @@ class TableStore:
         if not paths:
             raise FileNotFoundError(f"table {name} has no published batch in {self.root}")
         return self.spark.read.parquet(*paths)
+
+    # Micro-batch writes: names derive from the batch id, so replaying a batch
+    # after a failure rewrites the same folder instead of adding a second copy.
+
+    def publish_batch_version(self, name: str, df: DataFrame, batch_id: int,
+                              sort_keys: Sequence[str] = ()) -> str:
+        path = f"{self.table_dir(name)}/v-{batch_id:020d}"
+        out = df
+        if sort_keys:
+            out = out.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in sort_keys])
+        out.write.mode("overwrite").parquet(path)
+        self.fs.touch(f"{path}/{PUBLISHED_MARKER}", name)
+        return path
+
+    def read_before_batch(self, name: str, batch_id: int) -> DataFrame | None:
+        """The newest version written by a batch earlier than ``batch_id``."""
+        older = [p for p in self.versions(name) if p.rsplit("/", 1)[1] < f"v-{batch_id:020d}"]
+        return self.spark.read.parquet(older[-1]) if older else None
+
+    def append_batch(self, name: str, df: DataFrame, batch_id: int, sort_keys: Sequence[str] = ()) -> str:
+        path = f"{self.table_dir(name)}/b-{batch_id:020d}"
+        out = df
+        if sort_keys:
+            out = out.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in sort_keys])
+        out.write.mode("overwrite").parquet(path)
+        self.fs.touch(f"{path}/{PUBLISHED_MARKER}", name)
+        return path
