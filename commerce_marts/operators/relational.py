@@ -53,29 +53,29 @@ def ranked_running_sum(df: DataFrame, order: Sequence[Column], value: str,
     positions and sums, and the offsets of earlier ranges (one row per range,
     so a small table) are added back.
     """
-    ordered = df.orderBy(*order).withColumn("_chunk", F.spark_partition_id())
-    within = Window.partitionBy("_chunk").orderBy(*order)
-    ranked = ordered.withColumn("_pos", F.row_number().over(within)).withColumn(
-        "_run", F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ordered = df.orderBy(*order).withColumn("_rrs_chunk", F.spark_partition_id())
+    within = Window.partitionBy("_rrs_chunk").orderBy(*order)
+    ranked = ordered.withColumn("_rrs_pos", F.row_number().over(within)).withColumn(
+        "_rrs_run", F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    chunks = ranked.groupBy("_chunk").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s")
+    chunks = ranked.groupBy("_rrs_chunk").agg(
+        F.count(F.lit(1)).alias("_rrs_n"), F.sum(value).alias("_rrs_s")
     )
-    before = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("_rrs_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = chunks.select(
-        "_chunk",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_pos_off"),
-        F.coalesce(F.sum("_s").over(before), F.lit(0)).alias("_run_off"),
-        F.sum("_s").over(Window.partitionBy()).alias(total_col or "_grand"),
+        "_rrs_chunk",
+        F.coalesce(F.sum("_rrs_n").over(before), F.lit(0)).alias("_rrs_pos_off"),
+        F.coalesce(F.sum("_rrs_s").over(before), F.lit(0)).alias("_rrs_run_off"),
+        F.sum("_rrs_s").over(Window.partitionBy()).alias(total_col or "_rrs_grand"),
     )
     if total_col is None:
-        offsets = offsets.drop("_grand")
+        offsets = offsets.drop("_rrs_grand")
     # One row per range partition: bounded by the partition count.
     return (
-        ranked.join(F.broadcast(offsets), "_chunk")
-        .withColumn(position_col, (F.col("_pos") + F.col("_pos_off")).cast("bigint"))
-        .withColumn(running_col, F.col("_run") + F.col("_run_off"))
-        .drop("_chunk", "_pos", "_run", "_pos_off", "_run_off")
+        ranked.join(F.broadcast(offsets), "_rrs_chunk")
+        .withColumn(position_col, (F.col("_rrs_pos") + F.col("_rrs_pos_off")).cast("bigint"))
+        .withColumn(running_col, F.col("_rrs_run") + F.col("_rrs_run_off"))
+        .drop("_rrs_chunk", "_rrs_pos", "_rrs_run", "_rrs_pos_off", "_rrs_run_off")
     )
 
 
