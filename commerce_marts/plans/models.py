@@ -13,7 +13,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.recommendation import ALS
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,7 +115,8 @@ def delivery_days_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Predict days from purchase to delivery for orders purchased after the split date.
 
     Features known at purchase: customer and seller states, promised days,
-    items, price, freight and product weight.
+    items, price, freight and product weight. An elastic-net linear model is
+    trained on earlier orders.
     """
     raw = RawTables(spark, raw_dir)
     feats = order_features(raw).where((F.col("delivered") == 1.0) & (F.col("no_delivery_time") == 0.0))
@@ -144,7 +145,8 @@ def delivery_days_model(spark: SparkSession, raw_dir: str) -> DataFrame:
             inputCols=["_co", "_so", "same_state", "promised_days", "n_items", "items_price", "items_freight", "weight_g"],
             outputCol="features",
         ),
-        GBTRegressor(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4, seed=SEED),
+        # Regularised, so features that carry no signal pull predictions to the mean.
+        LinearRegression(featuresCol="features", labelCol="label", regParam=0.1, elasticNetParam=0.5),
     ])
     model = pipeline.fit(train)
     return model.transform(test).select(
