@@ -147,9 +147,19 @@ def safe_ratio(num: str | Column, den: str | Column, default: float | None = 0.0
     return F.when(d > 0, n.cast("double") / d.cast("double")).otherwise(fallback)
 
 
+def _second_of_day(ts: Column) -> Column:
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
 def seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Signed whole seconds from ``start`` to ``end``; NULL if either is NULL."""
-    return F.timestamp_diff("SECOND", col(start), col(end))
+    """Signed whole seconds from ``start`` to ``end`` (``timestamp_ntz``); NULL if either is NULL.
+
+    Built from calendar days and seconds of day, so the result never depends
+    on the session time zone or its daylight-saving shifts.
+    """
+    a, b = col(start), col(end)
+    days = F.datediff(F.to_date(b), F.to_date(a)).cast("bigint")
+    return days * 86400 + (_second_of_day(b) - _second_of_day(a)).cast("bigint")
 
 
 def hours_between(start: str | Column, end: str | Column) -> Column:

@@ -104,3 +104,16 @@ def test_money_sum_is_exact(spark):
     assert df.agg(C.money_sum("p").alias("s")).first().s == 1.0
     assert spark.createDataFrame([(None,)], "p double").agg(C.money_sum("p").alias("s")).first().s is None
     assert df.select(F.lit(1)).count() == 11
+
+
+def test_seconds_between_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([("2017-10-14 23:00:00", "2017-10-15 01:00:00")], "a string, b string")
+    expr = C.seconds_between(C.parse_time("a"), C.parse_time("b")).alias("s")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # Sao Paulo moved its clocks forward at midnight on this date.
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        shifted = df.select(expr).first().s
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert shifted == 7200 == df.select(expr).first().s
