@@ -9,6 +9,7 @@ a rerun with the same inputs reproduces the same tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,59 +32,81 @@ class RefreshFailed(RuntimeError):
     """Raised after a refresh in which some raw table could not be loaded."""
 
 
+def _run_all(tasks: list[tuple[str, Callable[[], None]]], workers: int) -> list[tuple[str, BaseException | None]]:
+    """Run independent table builds as concurrent Spark jobs; report each outcome.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    tables do not wait for large ones and the cluster stays busy.
+    """
+    if workers <= 1 or len(tasks) <= 1:
+        out = []
+        for name, task in tasks:
+            try:
+                task()
+                out.append((name, None))
+            except Exception as exc:
+                out.append((name, exc))
+        return out
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [(name, pool.submit(task)) for name, task in tasks]
+        return [(name, f.exception()) for name, f in futures]
+
+
 def refresh_warehouse(
     spark: SparkSession,
     sources: Mapping[str, Callable[[], DataFrame]],
     store: TableStore,
     full_refresh: bool = False,
     on_table_written: Callable[[str], None] | None = None,
+    workers: int = 4,
 ) -> DataFrame:
     """Load raw tables, build seven silver tables and four gold marts.
 
     ``sources`` maps each raw table name to a loader. A table whose loader
     fails is not written and nothing downstream of it is rebuilt; the refresh
-    raises ``RefreshFailed`` once every buildable table is written. Returns
-    (table_name, row_count) for every table written, in build order.
+    raises ``RefreshFailed`` once every buildable table is written. Tables of
+    one layer are independent and are written by up to ``workers`` concurrent
+    jobs. Returns (table_name, row_count) for every table written, in build
+    order.
     """
-    written: list[str] = []
+    written: set[str] = set()
     failed: dict[str, str] = {}
 
-    def done(name: str) -> None:
-        written.append(name)
-        if on_table_written is not None:
-            on_table_written(name)
-
-    for name in RAW_TABLES:
-        try:
-            df = sources[name]()
-            store.publish(name, df)
-        except Exception as exc:
-            failed[name] = f"{type(exc).__name__}: {exc}"
-            continue
-        done(name)
-
-    raw = {name: store.read(name) for name in RAW_TABLES if name not in failed}
-    for name in SILVER_ORDER:
-        if all(t in raw for t in SILVER_INPUTS[name]):
-            store.publish(name, build_silver_model(name, raw), SILVER_SORT_KEYS[name])
-            done(name)
+    def run_layer(tasks: list[tuple[str, Callable[[], None]]], raw_layer: bool = False) -> None:
+        for name, error in _run_all(tasks, workers):
+            if error is None:
+                written.add(name)
+                if on_table_written is not None:
+                    on_table_written(name)
+            elif raw_layer:
+                failed[name] = f"{type(error).__name__}: {error}"
+            else:
+                raise error
+
+    run_layer([(name, lambda n=name: store.publish(n, sources[n]())) for name in RAW_TABLES], raw_layer=True)
+
+    raw = {name: store.read(name) for name in RAW_TABLES if name in written}
+    run_layer([
+        (name, lambda n=name: store.publish(n, build_silver_model(n, raw), SILVER_SORT_KEYS[n]))
+        for name in SILVER_ORDER
+        if all(t in raw for t in SILVER_INPUTS[name])
+    ])
 
     silver = {name: store.read(name) for name in SILVER_ORDER if name in written}
-    def buildable(mart: str) -> bool:
-        return all(t in silver for t in GOLD_INPUTS[mart])
+    marts = [g for g in (*GOLD_DIMENSIONS, "gold_fct_orders") if all(t in silver for t in GOLD_INPUTS[g])]
 
-    for name in GOLD_DIMENSIONS:
-        if buildable(name):
+    def build_mart(name: str) -> None:
+        if name == "gold_fct_orders":
+            upsert_order_fact(store, build_gold_model(name, silver), full_refresh=full_refresh)
+        else:
             store.publish(name, build_gold_model(name, silver), GOLD_SORT_KEYS[name])
-            done(name)
-    if buildable("gold_fct_orders"):
-        batch = build_gold_model("gold_fct_orders", silver)
-        upsert_order_fact(store, batch, full_refresh=full_refresh)
-        done("gold_fct_orders")
+
+    run_layer([(name, lambda n=name: build_mart(n)) for name in marts])
 
     if failed:
         raise RefreshFailed(f"raw tables not loaded: {failed}")
-    counts = [(name, store.read(name).count()) for name in written]
+    order = [*RAW_TABLES, *SILVER_ORDER, *GOLD_DIMENSIONS, "gold_fct_orders"]
+    counts = [(name, store.read(name).count()) for name in order if name in written]
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(counts, schema)
 
