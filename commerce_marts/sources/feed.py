@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from commerce_marts.sources.schemas import FEED_ENVELOPE
+from commerce_marts.sources.schemas import FEED_ENVELOPE, FEED_PRODUCT
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -38,3 +38,15 @@ def product_snapshots(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("_readable")).select(
         "payload_id", "fetched_at", F.posexplode("_envelope.products").alias("position", "p")
     ).select("payload_id", "fetched_at", "position", "p.*")
+
+
+def read_payload_files(spark, path: str) -> DataFrame:
+    """Product rows from landed JSON envelope files (one envelope per file).
+
+    Files that do not parse give no rows; their paths are kept in
+    ``_source_file`` for the rows that do.
+    """
+    envelopes = spark.read.schema(FEED_ENVELOPE).option("multiLine", True).option("mode", "PERMISSIVE").json(path)
+    return envelopes.select(F.inline("products"), F.input_file_name().alias("_source_file")).select(
+        *[f.name for f in FEED_PRODUCT.fields], "_source_file"
+    )

@@ -121,3 +121,15 @@ def test_feed_payloads(spark):
     rated = rated_products(product_snapshots(parsed)).collect()
     assert [(r.id_produk, r.nama_produk, r.harga, r.skor_rating) for r in rated] == [(1, " CRÈME ", 2.5, 4.0)]
     assert sorted(r.payload_id for r in unreadable_payloads(parsed).collect()) == [3, 4]
+
+
+def test_payload_files(spark):
+    from commerce_marts.sources.feed import read_payload_files
+
+    folder = fresh_dir()
+    write_text(os.path.join(folder, "a.json"),
+               '{"products": [{"id": 1, "title": "x", "rating": 4.5, "tags": ["t"]},\n {"id": 2, "title": "y"}],'
+               ' "total": 2, "skip": 0, "limit": 2}')
+    write_text(os.path.join(folder, "b.json"), '{"products": [], "total": 0}')
+    rows = read_payload_files(spark, folder).collect()
+    assert sorted((r.id, r.rating) for r in rows) == [(1, 4.5), (2, None)]
