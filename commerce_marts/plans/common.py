@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commerce_marts.session import scratch_path
+from commerce_marts.session import scratch_path, work_dir
 from commerce_marts.sources.table_store import TableStore
 
 
@@ -31,3 +31,14 @@ def materialize(
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Identical repeated rows once (a shuffle on all columns)."""
     return df.distinct()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's shared checkpoint folder and continue from there.
+
+    Used where one intermediate feeds several sorts: they read the stored rows
+    instead of recomputing the plan, and a lost executor does not force a
+    recomputation from the raw tables.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

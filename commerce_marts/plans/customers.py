@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from commerce_marts.functions import columns as C
 from commerce_marts.operators.relational import ranked_running_sum
+from commerce_marts.plans.common import cut_lineage
 from commerce_marts.sources.tables import RawTables
 
 
@@ -132,9 +133,14 @@ def customer_rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
         "_cents",
     )
     uid = F.col("customer_unique_id").asc()
-    scored = _quintile(base, [F.col("recency_days").desc(), uid], "r_score")
-    scored = _quintile(scored, [F.col("frequency").asc(), uid], "f_score")
-    scored = _quintile(scored, [F.col("_cents").asc(), uid], "m_score")
+    # The three rankings are independent sorts of the same per-buyer rows.
+    base = cut_lineage(base)
+    r = _quintile(base.select("customer_unique_id", "recency_days"), [F.col("recency_days").desc(), uid], "r_score")
+    f = _quintile(base.select("customer_unique_id", "frequency"), [F.col("frequency").asc(), uid], "f_score")
+    m = _quintile(base.select("customer_unique_id", "_cents"), [F.col("_cents").asc(), uid], "m_score")
+    scored = base.join(r.drop("recency_days"), "customer_unique_id").join(
+        f.drop("frequency"), "customer_unique_id"
+    ).join(m.drop("_cents"), "customer_unique_id")
     return scored.select(
         "customer_unique_id", "recency_days", "frequency", C.from_cents("_cents").alias("monetary"),
         "r_score", "f_score", "m_score",
