@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from commerce_marts.functions import columns as C
 from commerce_marts.operators.relational import ranked_running_sum
+from commerce_marts.plans.common import cut_lineage
 from commerce_marts.plans.silver import clean_order_items, clean_orders, clean_payments, clean_reviews
 from commerce_marts.sources.tables import RawTables
 
@@ -95,6 +96,8 @@ def low_review_risk_model(spark: SparkSession, raw_dir: str) -> DataFrame:
         "review_id", "order_id", F.col("review_creation_date").alias("_created"),
         (F.col("review_score") <= 2).cast("int").alias("label"),
     ).join(order_features(raw).drop("customer_id", "purchase_ts"), "order_id", "left").fillna(0.0)
+    # Fitting scans the examples several times; compute the features once.
+    examples = cut_lineage(examples)
     split = F.lit(SPLIT_TIME).cast("timestamp_ntz")
     train = examples.where(F.col("_created") < split)
     test = examples.where(F.col("_created") >= split)
@@ -135,6 +138,7 @@ def delivery_days_model(spark: SparkSession, raw_dir: str) -> DataFrame:
         (F.coalesce(F.col("customer_state") == F.col("seller_state"), F.lit(False))).cast("double").alias("same_state"),
         "promised_days", "n_items", "items_price", "items_freight", F.coalesce("weight_g", F.lit(0.0)).alias("weight_g"),
     )
+    data = cut_lineage(data)
     split = F.lit(SPLIT_TIME).cast("timestamp_ntz")
     train = data.where(F.col("purchase_ts") < split)
     test = data.where(F.col("purchase_ts") >= split)
@@ -184,7 +188,7 @@ def buyer_features(raw: RawTables) -> DataFrame:
 
 def customer_segments_kmeans(spark: SparkSession, raw_dir: str, k: int = 5) -> DataFrame:
     """Behavioural segments of buyers by k-means on standardised measures."""
-    buyers = buyer_features(RawTables(spark, raw_dir))
+    buyers = cut_lineage(buyer_features(RawTables(spark, raw_dir)))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(SEGMENT_FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True),
@@ -214,7 +218,7 @@ def product_recommendations(spark: SparkSession, raw_dir: str, k: int = 10) -> D
     counts = bought.groupBy("customer_unique_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("n"))
     users = dense_ids(counts, "customer_unique_id", "user")
     items = dense_ids(counts, "product_id", "item")
-    ratings = counts.join(users, "customer_unique_id").join(items, "product_id")
+    ratings = cut_lineage(counts.join(users, "customer_unique_id").join(items, "product_id"))
     als = ALS(userCol="user", itemCol="item", ratingCol="n", implicitPrefs=True, rank=16, maxIter=8,
               regParam=0.05, alpha=10.0, seed=SEED, coldStartStrategy="drop", checkpointInterval=5)
     model = als.fit(ratings)
