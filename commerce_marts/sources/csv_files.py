@@ -33,6 +33,8 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
         .option("quote", '"')
         .option("escape", '"')
         .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -33,13 +33,15 @@ def test_csv_quoting_markers_and_types(spark):
         'id,zip,amount,note,when\n'
         '1,01037,1.5,"a, ""quoted""\nline",2018-01-01 10:00:00\n'
         '2,NA,,plain,\n'
-        '3,2000,2,#N/A,2018-02-30 12:00:00\n',
+        '3,2000,2,#N/A,2018-02-30 12:00:00\n'
+        '4,5,3, padded ,\n',
     )
     df = load_csv_table(spark, ManifestEntry("t", folder))
     types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
     assert types == {"id": "bigint", "zip": "bigint", "amount": "double", "note": "string", "when": "string"}
     rows = {r.id: r for r in df.collect()}
-    assert len(rows) == 3
+    assert len(rows) == 4
+    assert rows[4].note == " padded "
     assert rows[1].zip == 1037 and rows[1].note == 'a, "quoted"\nline'
     assert rows[2].zip is None and rows[2].amount is None and rows[2].when is None
     assert rows[3].note is None and rows[3].when == "2018-02-30 12:00:00"
