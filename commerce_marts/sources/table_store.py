@@ -123,3 +123,8 @@ class TableStore:
         out.write.mode("overwrite").parquet(path)
         self.fs.touch(f"{path}/{PUBLISHED_MARKER}", name)
         return path
+
+    def read_appended_before(self, name: str, batch_id: int) -> DataFrame | None:
+        """Every published batch of an append-only table written before ``batch_id``."""
+        paths = [p for p in self.batches(name) if p.rsplit("/", 1)[1] < f"b-{batch_id:020d}"]
+        return self.spark.read.parquet(*paths) if paths else None

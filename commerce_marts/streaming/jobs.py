@@ -20,7 +20,14 @@ from commerce_marts.session import scratch_path
 from commerce_marts.sources.feed import parse_payloads, product_snapshots, unreadable_payloads
 from commerce_marts.sources.table_store import TableStore
 from commerce_marts.sources.tables import RawTables
-from commerce_marts.streaming.runner import AppendSink, UpsertSink, file_stream, run_until_caught_up, utc_instant
+from commerce_marts.streaming.runner import (
+    AppendSink,
+    FinalWindowSink,
+    UpsertSink,
+    file_stream,
+    run_until_caught_up,
+    utc_instant,
+)
 
 LATENESS = "31 days"
 ORDER_COLUMNS = (
@@ -61,8 +68,14 @@ def _hour_rows(batch: DataFrame) -> DataFrame:
     )
 
 
-def hourly_order_sink(store: TableStore) -> UpsertSink:
-    return UpsertSink(store, "orders_per_hour", ["window_start"], _hour_rows)
+LATENESS_SECONDS = 31 * 86400
+
+
+def hourly_order_sink(store: TableStore) -> FinalWindowSink:
+    """Keeps every hour current and emits an hour to 'orders_per_hour_final'
+    once it lies more than the lateness allowance behind the newest hour."""
+    return FinalWindowSink(store, "orders_per_hour", ["window_start"], "window_end", LATENESS_SECONDS,
+                           "orders_per_hour_final", _hour_rows)
 
 
 def run_orders_per_hour(orders: DataFrame, sink, checkpoint: str) -> None:

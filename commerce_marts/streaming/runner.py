@@ -76,3 +76,33 @@ class UpsertSink:
 
     def read(self) -> DataFrame:
         return self.store.read(self.table)
+
+
+class FinalWindowSink(UpsertSink):
+    """An upsert sink for windowed counts that also emits each window once it is final.
+
+    After batch ``k`` the newest window end seen, minus the allowed lateness,
+    bounds the windows no later row can change; those not yet emitted are
+    appended to ``final_table`` under batch ``k``, so a replay emits the same rows.
+    """
+
+    def __init__(self, store: TableStore, table: str, keys: Sequence[str], end_col: str,
+                 lateness_seconds: int, final_table: str,
+                 transform: Callable[[DataFrame], DataFrame] | None = None):
+        super().__init__(store, table, keys, transform)
+        self.end_col, self.lateness, self.final_table = end_col, lateness_seconds, final_table
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        current = self.store.read(self.table)
+        horizon = current.agg(F.max(self.end_col).alias("_h"))
+        cutoff = horizon.select((F.col("_h") - F.expr(f"INTERVAL {self.lateness} SECONDS")).alias("_c"))
+        final = current.where(F.col(self.end_col) <= cutoff.scalar())
+        emitted = self.store.read_appended_before(self.final_table, batch_id)
+        if emitted is not None:
+            final = final.join(emitted.select(*self.keys), self.keys, "left_anti")
+        self.store.append_batch(self.final_table, final, batch_id, self.keys)
+
+    def read_final(self) -> DataFrame | None:
+        batches = self.store.batches(self.final_table)
+        return self.store.read_appended(self.final_table) if batches else None

@@ -56,6 +56,11 @@ def test_hourly_counts_survive_a_restart(spark, sf0001):
     result = sink.read()
     assert result.count() >= partial
     assert_same(result, duck(sf0001), jobs.STREAM_ORDERS_PER_HOUR_SQL)
+    final = sink.read_final()
+    assert final is not None and final.count() > 0
+    # Each final hour is emitted once, with the values of the complete result.
+    assert final.count() == final.select("window_start").distinct().count()
+    assert final.exceptAll(result).count() == 0
 
 
 def test_dedup_across_batches(spark, sf0001):
