@@ -97,34 +97,54 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no published batch in {self.root}")
         return self.spark.read.parquet(*paths)
 
-    # Micro-batch writes: names derive from the batch id, so replaying a batch
-    # after a failure rewrites the same folder instead of adding a second copy.
+    # Micro-batch writes: each attempt of batch ``k`` writes a new folder named
+    # after ``k``; readers take the newest published attempt of every batch, so
+    # replaying a batch after a failure replaces its rows without deleting files.
 
-    def publish_batch_version(self, name: str, df: DataFrame, batch_id: int,
-                              sort_keys: Sequence[str] = ()) -> str:
-        path = f"{self.table_dir(name)}/v-{batch_id:020d}"
+    def _attempt_path(self, name: str, prefix: str, batch_id: int) -> str:
+        return f"{self.table_dir(name)}/{prefix}-{batch_id:020d}-{time.time_ns():020d}"
+
+    def _latest_attempts(self, name: str, prefix: str) -> list[str]:
+        base = self.table_dir(name)
+        latest: dict[str, str] = {}
+        for n in sorted(self.fs.list_names(base)):
+            parts = n.split("-")
+            if len(parts) == 3 and parts[0] == prefix and self.fs.exists(f"{base}/{n}/{PUBLISHED_MARKER}"):
+                latest[parts[1]] = f"{base}/{n}"
+        return [latest[k] for k in sorted(latest)]
+
+    def _write_attempt(self, path: str, name: str, df: DataFrame, sort_keys: Sequence[str]) -> str:
         out = df
         if sort_keys:
             out = out.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in sort_keys])
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("errorifexists").parquet(path)
         self.fs.touch(f"{path}/{PUBLISHED_MARKER}", name)
         return path
 
+    def publish_batch_version(self, name: str, df: DataFrame, batch_id: int,
+                              sort_keys: Sequence[str] = ()) -> str:
+        return self._write_attempt(self._attempt_path(name, "s", batch_id), name, df, sort_keys)
+
     def read_before_batch(self, name: str, batch_id: int) -> DataFrame | None:
-        """The newest version written by a batch earlier than ``batch_id``."""
-        older = [p for p in self.versions(name) if p.rsplit("/", 1)[1] < f"v-{batch_id:020d}"]
+        """The table as written by the newest batch earlier than ``batch_id``."""
+        older = [p for p in self._latest_attempts(name, "s") if p.rsplit("/", 1)[1].split("-")[1] < f"{batch_id:020d}"]
         return self.spark.read.parquet(older[-1]) if older else None
 
+    def read_batch_versioned(self, name: str) -> DataFrame:
+        found = self._latest_attempts(name, "s")
+        if not found:
+            raise FileNotFoundError(f"table {name} has no published batch version in {self.root}")
+        return self.spark.read.parquet(found[-1])
+
     def append_batch(self, name: str, df: DataFrame, batch_id: int, sort_keys: Sequence[str] = ()) -> str:
-        path = f"{self.table_dir(name)}/b-{batch_id:020d}"
-        out = df
-        if sort_keys:
-            out = out.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in sort_keys])
-        out.write.mode("overwrite").parquet(path)
-        self.fs.touch(f"{path}/{PUBLISHED_MARKER}", name)
-        return path
+        return self._write_attempt(self._attempt_path(name, "a", batch_id), name, df, sort_keys)
+
+    def appended_batches(self, name: str) -> list[str]:
+        return self._latest_attempts(name, "a")
 
-    def read_appended_before(self, name: str, batch_id: int) -> DataFrame | None:
-        """Every published batch of an append-only table written before ``batch_id``."""
-        paths = [p for p in self.batches(name) if p.rsplit("/", 1)[1] < f"b-{batch_id:020d}"]
+    def read_appended_batches(self, name: str, before: int | None = None) -> DataFrame | None:
+        """Rows of every batch (newest attempt each), optionally only batches before ``before``."""
+        paths = self.appended_batches(name)
+        if before is not None:
+            paths = [p for p in paths if p.rsplit("/", 1)[1].split("-")[1] < f"{before:020d}"]
         return self.spark.read.parquet(*paths) if paths else None

@@ -256,7 +256,10 @@ class FeedBatchSink:
             parsed.unpersist()
 
     def read(self) -> DataFrame:
-        return self.store.read_appended(APPENDED_TABLE)
+        found = self.store.read_appended_batches(APPENDED_TABLE)
+        if found is None:
+            raise FileNotFoundError("no payload batch has been written")
+        return found
 
 
 def stream_rated_products_feed(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -55,7 +55,10 @@ class AppendSink:
         self.store.append_batch(self.table, out, batch_id, self.sort_keys)
 
     def read(self) -> DataFrame:
-        return self.store.read_appended(self.table)
+        found = self.store.read_appended_batches(self.table)
+        if found is None:
+            raise FileNotFoundError(f"no batch of {self.table} has been written")
+        return found
 
 
 class UpsertSink:
@@ -75,7 +78,7 @@ class UpsertSink:
         self.store.publish_batch_version(self.table, keyed_upsert(target, rows, self.keys), batch_id, self.keys)
 
     def read(self) -> DataFrame:
-        return self.store.read(self.table)
+        return self.store.read_batch_versioned(self.table)
 
 
 class FinalWindowSink(UpsertSink):
@@ -94,15 +97,14 @@ class FinalWindowSink(UpsertSink):
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         super().__call__(batch, batch_id)
-        current = self.store.read(self.table)
+        current = self.store.read_batch_versioned(self.table)
         horizon = current.agg(F.max(self.end_col).alias("_h"))
         cutoff = horizon.select((F.col("_h") - F.expr(f"INTERVAL {self.lateness} SECONDS")).alias("_c"))
         final = current.where(F.col(self.end_col) <= cutoff.scalar())
-        emitted = self.store.read_appended_before(self.final_table, batch_id)
+        emitted = self.store.read_appended_batches(self.final_table, before=batch_id)
         if emitted is not None:
             final = final.join(emitted.select(*self.keys), self.keys, "left_anti")
         self.store.append_batch(self.final_table, final, batch_id, self.keys)
 
     def read_final(self) -> DataFrame | None:
-        batches = self.store.batches(self.final_table)
-        return self.store.read_appended(self.final_table) if batches else None
+        return self.store.read_appended_batches(self.final_table)

@@ -77,9 +77,10 @@ def test_store_publishes_atomically(spark):
 def test_store_append_and_batch_replay(spark):
     store = TableStore(spark, os.path.join(fresh_dir(), "store"))
     store.append_batch("a", spark.range(2), 0)
-    store.append_batch("a", spark.range(3), 1)
-    store.append_batch("a", spark.range(3), 1)  # a replayed batch rewrites its own folder
-    assert store.read_appended("a").count() == 5
+    store.append_batch("a", spark.range(4), 1)
+    store.append_batch("a", spark.range(3), 1)  # a replayed batch replaces its earlier attempt
+    assert store.read_appended_batches("a").count() == 5
+    assert store.read_appended_batches("a", before=1).count() == 2
 
 
 def test_upsert_keeps_stale_rows(spark):
