@@ -24,10 +24,12 @@ def work_dir(spark: SparkSession) -> str:
     a local session without the setting gets a fresh folder of its own, which
     is then also registered as the checkpoint folder.
     """
+    sc = spark.sparkContext
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
