@@ -28,11 +28,6 @@ def materialize(
     return spark.read.parquet(path)
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Identical repeated rows once (a shuffle on all columns)."""
-    return df.distinct()
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's shared checkpoint folder and continue from there.
 
