@@ -209,21 +209,32 @@ def dense_ids(values: DataFrame, column: str, id_col: str) -> DataFrame:
     return ranked.select(column, (F.col("_pos") - 1).cast("int").alias(id_col))
 
 
-def product_recommendations(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
-    """Top ``k`` products per buyer by implicit-feedback ALS on purchase counts."""
-    raw = RawTables(spark, raw_dir)
+def purchase_counts(raw: RawTables) -> DataFrame:
+    """Implicit feedback: item rows per (buyer, product)."""
     customers = raw.dim_customer.select("customer_id", "customer_unique_id").distinct()
     orders = raw.fact_order.select("order_id", "customer_id").distinct()
     bought = raw.fact_order_item.join(orders, "order_id").join(customers, "customer_id")
-    counts = bought.groupBy("customer_unique_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("n"))
+    return bought.groupBy("customer_unique_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("n"))
+
+
+def recommend(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Fit implicit-feedback ALS on (customer_unique_id, product_id, n) and return
+    the top ``k`` products per buyer with rank and score."""
     users = dense_ids(counts, "customer_unique_id", "user")
     items = dense_ids(counts, "product_id", "item")
     ratings = cut_lineage(counts.join(users, "customer_unique_id").join(items, "product_id"))
-    als = ALS(userCol="user", itemCol="item", ratingCol="n", implicitPrefs=True, rank=16, maxIter=8,
-              regParam=0.05, alpha=10.0, seed=SEED, coldStartStrategy="drop", checkpointInterval=5)
+    # A small, strongly regularised factorisation held out best on these tables,
+    # whose purchases follow product popularity more than shared taste.
+    als = ALS(userCol="user", itemCol="item", ratingCol="n", implicitPrefs=True, rank=4, maxIter=10,
+              regParam=0.5, alpha=40.0, seed=SEED, coldStartStrategy="drop", checkpointInterval=5)
     model = als.fit(ratings)
     recs = model.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("_pos", "_r"))
     return recs.join(users, "user").join(items, F.col("_r.item") == items["item"]).select(
         "customer_unique_id", (F.col("_pos") + 1).cast("bigint").alias("rank"), "product_id",
         F.col("_r.rating").cast("double").alias("score"),
     )
+
+
+def product_recommendations(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
+    """Top ``k`` products per buyer by implicit-feedback ALS on purchase counts."""
+    return recommend(purchase_counts(RawTables(spark, raw_dir)), k)

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import functions as F
 
 from commerce_marts.plans import approx, baskets, gold, models, reports, sales, silver
 from commerce_marts.sources.tables import RawTables
@@ -133,6 +134,32 @@ def test_recommendations(spark, sf0001):
     assert recs.join(known, "product_id", "left_anti").count() == 0
 
 
+def test_recommendations_find_held_out_purchases(spark, sf001):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    counts = models.purchase_counts(RawTables(spark, sf001))
+    by_buyer = Window.partitionBy("customer_unique_id")
+    ranked = counts.withColumn("_r", F.row_number().over(by_buyer.orderBy(F.xxhash64("product_id")))).withColumn(
+        "_m", F.count(F.lit(1)).over(by_buyer))
+    held = ranked.where("_m >= 2 AND _r = 1").select("customer_unique_id", "product_id")
+    train = counts.join(held, ["customer_unique_id", "product_id"], "left_anti")
+    hits = models.recommend(train, 10).join(held, ["customer_unique_id", "product_id"]).count()
+    random_hits = held.count() * 10 / counts.select("product_id").distinct().count()
+    assert hits > 2 * random_hits
+
+
+def test_segments_are_separated(spark, sf0001):
+    from pyspark.ml.evaluation import ClusteringEvaluator
+    from pyspark.ml.feature import StandardScaler, VectorAssembler
+
+    seg = models.customer_segments_kmeans(spark, sf0001)
+    feats = VectorAssembler(inputCols=["recency_days", "frequency", "monetary", "avg_review", "avg_delivery_days"],
+                            outputCol="_raw").transform(seg.withColumn("monetary", F.log1p("monetary")))
+    scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(feats).transform(feats)
+    assert ClusteringEvaluator(predictionCol="segment").evaluate(scaled) > 0.2
+
+
 def test_co_purchase_pairs_symmetry(spark, sf0001):
     pairs = baskets.product_co_purchase_pairs(spark, sf0001)
     assert pairs.where("product_a >= product_b OR orders_together < 3").count() == 0
