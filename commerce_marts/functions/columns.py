@@ -93,6 +93,13 @@ def is_cancelled(status: str | Column, cancelled: Iterable[str] = CANCELLED_STAT
     return F.coalesce(col(status).isin(*cancelled), F.lit(False))
 
 
+def is_not_cancelled(status: str | Column, cancelled: Iterable[str] = CANCELLED_STATUSES) -> Column:
+    """Negation of ``is_cancelled`` (NULL counts as not cancelled), written so the
+    Parquet reader can evaluate it as a pushed filter."""
+    c = col(status)
+    return c.isNull() | ~c.isin(*cancelled)
+
+
 def is_delivered(status: str | Column, delivered: str = DELIVERED_STATUS) -> Column:
     return F.coalesce(col(status) == delivered, F.lit(False))
 

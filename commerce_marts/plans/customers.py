@@ -53,7 +53,7 @@ def buyer_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 def buyer_orders(raw: RawTables) -> DataFrame:
     """Distinct non-cancelled orders (NULL status kept) with their buyer."""
     customers = raw.dim_customer.select("customer_id", "customer_unique_id").distinct()
-    orders = raw.fact_order.distinct().where(~C.is_cancelled("order_status"))
+    orders = raw.fact_order.distinct().where(C.is_not_cancelled("order_status"))
     return orders.join(customers, "customer_id").select(
         "order_id", "customer_unique_id", C.parse_time("order_purchase_timestamp").alias("_ts")
     )
