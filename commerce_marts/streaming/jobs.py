@@ -17,6 +17,7 @@ from commerce_marts.plans.feed import APPENDED_TABLE, QUARANTINE_TABLE, rated_pr
 from commerce_marts.plans.gold import order_fact
 from commerce_marts.plans.silver import clean_order_items, clean_orders, clean_payments, clean_reviews
 from commerce_marts.session import scratch_path
+from commerce_marts.sources.partitioned_table import PartitionedTable
 from commerce_marts.sources.feed import parse_payloads, product_snapshots, unreadable_payloads
 from commerce_marts.sources.table_store import TableStore
 from commerce_marts.sources.tables import RawTables
@@ -122,27 +123,42 @@ def stream_late_delivery_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---- order fact kept current by micro-batch upserts ---------------------------
 
-def order_fact_sink(store: TableStore, raw: RawTables) -> UpsertSink:
-    """Builds the order fact of a batch's orders against the static children.
+class OrderFactSink:
+    """Upserts the order fact of each micro-batch into a table partitioned by
+    purchase month, rewriting only the months the batch's orders fall in.
 
     Children are first cut down to the batch's order ids, so a micro-batch
-    aggregates only the items, payments and reviews it needs.
+    aggregates only the items, payments and reviews it needs. An order's
+    purchase month never changes, so its old row is always in a touched month.
     """
 
-    def build(batch: DataFrame) -> DataFrame:
+    def __init__(self, spark: SparkSession, path: str, raw: RawTables):
+        month = F.date_format("order_purchase_timestamp", "yyyy-MM")
+        self.table = PartitionedTable(spark, path, ["order_id"], month, ["order_id"])
+        self.raw = raw
+
+    def build(self, batch: DataFrame) -> DataFrame:
         orders = clean_orders(batch.select(*ORDER_COLUMNS))
         ids = batch.select("order_id").distinct()
-        items = clean_order_items(raw.fact_order_item.join(ids, "order_id", "left_semi"))
-        pays = clean_payments(raw.fact_order_payment.join(ids, "order_id", "left_semi"))
-        reviews = clean_reviews(raw.fact_order_review.join(ids, "order_id", "left_semi"))
+        items = clean_order_items(self.raw.fact_order_item.join(ids, "order_id", "left_semi"))
+        pays = clean_payments(self.raw.fact_order_payment.join(ids, "order_id", "left_semi"))
+        reviews = clean_reviews(self.raw.fact_order_review.join(ids, "order_id", "left_semi"))
         return order_fact(orders, items, pays, reviews)
 
-    return UpsertSink(store, "gold_fct_orders", ["order_id"], build)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(self.build(batch), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
+def order_fact_sink(spark: SparkSession, path: str, raw: RawTables) -> OrderFactSink:
+    return OrderFactSink(spark, path, raw)
 
 
 def stream_gold_fct_orders_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Keep the order fact current from the order stream, one upsert per micro-batch."""
-    sink = order_fact_sink(store_for_run(spark, "stream"), RawTables(spark, raw_dir))
+    sink = order_fact_sink(spark, scratch_path(spark, "stream-order-fact"), RawTables(spark, raw_dir))
     orders = first_orders(file_stream(spark, raw_dir, "fact_order"))
     run_until_caught_up(orders.writeStream.outputMode("append").foreachBatch(sink),
                         scratch_path(spark, "cp-order-fact"))

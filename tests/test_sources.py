@@ -136,3 +136,22 @@ def test_payload_files(spark):
     write_text(os.path.join(folder, "b.json"), '{"products": [], "total": 0}')
     rows = read_payload_files(spark, folder).collect()
     assert sorted((r.id, r.rating) for r in rows) == [(1, 4.5), (2, None)]
+
+
+def test_partitioned_upsert_rewrites_only_touched_partitions(spark):
+    from commerce_marts.sources.partitioned_table import PartitionedTable
+
+    table = PartitionedTable(spark, os.path.join(fresh_dir(), "t"), ["k"], F.col("month"), ["k"])
+    schema = "k string, month string, v int"
+    table.upsert(spark.createDataFrame([("a", "2018-01", 1), ("b", "2018-02", 1), ("c", "2018-03", 1)], schema), 0)
+    before = table.partitions()
+    table.upsert(spark.createDataFrame([("b", "2018-02", 2), ("d", "2018-02", 1)], schema), 1)
+    after = table.partitions()
+    assert after["2018-01"] == before["2018-01"] and after["2018-03"] == before["2018-03"]
+    assert after["2018-02"] != before["2018-02"]
+    assert sorted(tuple(r) for r in table.read().collect()) == [
+        ("a", "2018-01", 1), ("b", "2018-02", 2), ("c", "2018-03", 1), ("d", "2018-02", 1)]
+    # Replaying batch 1 gives the same table.
+    table.upsert(spark.createDataFrame([("b", "2018-02", 2), ("d", "2018-02", 1)], schema), 1)
+    assert table.read().count() == 4
+    assert table.partitions(before_batch=1) == before

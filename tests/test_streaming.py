@@ -76,7 +76,7 @@ def test_order_fact_stream_multi_batch(spark, sf0001):
     src = arrivals(spark, sf0001, "fact_order")
     from commerce_marts.sources.tables import RawTables
 
-    sink = jobs.order_fact_sink(store_for_run(spark, "test-stream"), RawTables(spark, sf0001))
+    sink = jobs.order_fact_sink(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "fact"), RawTables(spark, sf0001))
     orders = jobs.first_orders(file_stream(spark, src, "fact_order", glob="*.parquet", files_per_batch=1))
     run_until_caught_up(orders.writeStream.foreachBatch(sink), os.path.join(tempfile.mkdtemp(prefix="run-"), "cp"))
     assert_same(sink.read(), duck(sf0001), jobs.STREAM_GOLD_FCT_ORDERS_UPSERT_SQL)
