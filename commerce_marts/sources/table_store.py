@@ -40,8 +40,12 @@ class TableStore:
         ]
 
     def current_path(self, name: str) -> str | None:
-        found = self.versions(name)
-        return found[-1] if found else None
+        """The newest published version; checks markers from the newest folder down."""
+        base = self.table_dir(name)
+        for n in sorted((n for n in self.fs.list_names(base) if n.startswith("v-")), reverse=True):
+            if self.fs.exists(f"{base}/{n}/{PUBLISHED_MARKER}"):
+                return f"{base}/{n}"
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
