@@ -41,12 +41,14 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> Dat
 
 
 def null_markers(df: DataFrame, markers=MISSING_MARKERS) -> DataFrame:
-    """Each text value equal to a missing marker becomes NULL."""
+    """Each text value equal to a missing marker, and each floating NaN, becomes NULL."""
     out = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, T.StringType):
             c = F.when(~c.isin(*markers), c)
+        elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            c = F.when(~F.isnan(c), c)
         out.append(c.alias(f.name))
     return df.select(*out)
 

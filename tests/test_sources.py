@@ -155,3 +155,11 @@ def test_partitioned_upsert_rewrites_only_touched_partitions(spark):
     table.upsert(spark.createDataFrame([("b", "2018-02", 2), ("d", "2018-02", 1)], schema), 1)
     assert table.read().count() == 4
     assert table.partitions(before_batch=1) == before
+
+
+def test_null_markers_on_typed_columns(spark):
+    from commerce_marts.sources.csv_files import null_markers
+
+    df = spark.createDataFrame([(float("nan"), "NA", 1), (2.5, "x", None)], "d double, s string, n int")
+    rows = null_markers(df).collect()
+    assert [(r.d, r.s, r.n) for r in rows] == [(None, None, 1), (2.5, "x", None)]
