@@ -36,3 +36,21 @@ def test_two_refreshes_give_equal_tables(spark, sf0001):
     assert first == second and len(first) == 19
     for name, rows in snapshot.items():
         assert sorted(map(repr, store.read(name).collect())) == rows
+
+
+def test_materialized_files_are_sorted_by_key(spark, sf0001):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from commerce_marts.plans.warehouse import sorted_table_materialize
+
+    df = sorted_table_materialize(spark, sf0001)
+    folder = df.inputFiles()[0].rsplit("/", 1)[0].replace("file:", "")
+    files = glob.glob(os.path.join(folder, "*.parquet"))
+    assert files
+    for path in files:
+        table = pq.read_table(path, columns=["order_id", "order_item_id"]).to_pylist()
+        keys = [((r["order_id"] is not None, r["order_id"] or ""), (r["order_item_id"] is not None,
+                 r["order_item_id"] or 0)) for r in table]
+        assert keys == sorted(keys)
