@@ -8,7 +8,7 @@ a rerun with the same inputs reproduces the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,9 @@ from commerce_marts.operators.relational import latest_by_key
 from commerce_marts.plans.common import store_for_run
 from commerce_marts.plans.gold import GOLD_INPUTS, GOLD_SORT_KEYS, build_gold_model, upsert_order_fact
 from commerce_marts.plans.silver import SILVER_INPUTS, SILVER_SORT_KEYS, build_silver_model, clean_order_items
-from commerce_marts.sources.schemas import RAW_TABLES
+from commerce_marts.plans.ingest import clean_text_table
+from commerce_marts.sources.csv_files import ManifestEntry, load_csv_table, read_csv_text
+from commerce_marts.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from commerce_marts.sources.table_store import TableStore
 from commerce_marts.sources.tables import RawTables, read_raw
 
@@ -115,6 +117,21 @@ def parquet_sources(spark: SparkSession, raw_dir: str) -> dict[str, Callable[[],
     return {name: (lambda n=name: read_raw(spark, raw_dir, n)) for name in RAW_TABLES}
 
 
+def csv_sources(spark: SparkSession, manifest: Sequence[ManifestEntry]) -> dict[str, Callable[[], DataFrame]]:
+    """Loaders of the raw tables from CSV exports: text, missing markers to NULL,
+    then the table's declared types (inferred types for tables without one)."""
+
+    def loader(entry: ManifestEntry) -> Callable[[], DataFrame]:
+        def load() -> DataFrame:
+            if entry.table in RAW_SCHEMAS:
+                return clean_text_table(read_csv_text(spark, entry.path, entry.multiline), entry.table)
+            return load_csv_table(spark, entry)
+
+        return load
+
+    return {entry.table: loader(entry) for entry in manifest}
+
+
 def warehouse_refresh(spark: SparkSession, raw_dir: str, full_refresh: bool = False,
                       store: TableStore | None = None) -> DataFrame:
     """Run the refresh from the landing folder ``raw_dir`` into ``store``."""

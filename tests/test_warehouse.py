@@ -54,3 +54,26 @@ def test_materialized_files_are_sorted_by_key(spark, sf0001):
         keys = [((r["order_id"] is not None, r["order_id"] or ""), (r["order_item_id"] is not None,
                  r["order_item_id"] or 0)) for r in table]
         assert keys == sorted(keys)
+
+
+def test_refresh_from_csv_exports_matches_parquet(spark, sf0001):
+    from commerce_marts.plans.warehouse import csv_sources
+    from commerce_marts.sources.csv_files import ManifestEntry
+    from commerce_marts.sources.schemas import RAW_TABLES
+    from commerce_marts.sources.tables import read_raw
+
+    folder = tempfile.mkdtemp(prefix="run-")
+    manifest = []
+    for name in RAW_TABLES:
+        path = os.path.join(folder, name)
+        (read_raw(spark, sf0001, name).write.option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+        manifest.append(ManifestEntry(name, path))
+    store_csv = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "wh"))
+    store_pq = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "wh"))
+    from_csv = {r.table_name: r.row_count for r in refresh_warehouse(spark, csv_sources(spark, manifest), store_csv).collect()}
+    from_pq = {r.table_name: r.row_count for r in refresh_warehouse(spark, parquet_sources(spark, sf0001), store_pq).collect()}
+    assert from_csv == from_pq
+    a = store_csv.read("gold_dim_sellers")
+    b = store_pq.read("gold_dim_sellers")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
