@@ -17,8 +17,8 @@ from commerce_marts.plans.feed import APPENDED_TABLE, QUARANTINE_TABLE, rated_pr
 from commerce_marts.plans.gold import order_fact
 from commerce_marts.plans.silver import clean_order_items, clean_orders, clean_payments, clean_reviews
 from commerce_marts.session import scratch_path
-from commerce_marts.sources.partitioned_table import PartitionedTable
 from commerce_marts.sources.feed import parse_payloads, product_snapshots, unreadable_payloads
+from commerce_marts.sources.partitioned_table import PartitionedTable
 from commerce_marts.sources.table_store import TableStore
 from commerce_marts.sources.tables import RawTables
 from commerce_marts.streaming.runner import (
@@ -30,6 +30,7 @@ from commerce_marts.streaming.runner import (
     utc_instant,
 )
 
+# How late a row may arrive, by event time, and still be counted.
 LATENESS = "31 days"
 ORDER_COLUMNS = (
     "order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
