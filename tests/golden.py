@@ -1,4 +1,5 @@
-"""A hand-sized marketplace whose expected marts and reports were worked out by hand."""
+"""A hand-sized marketplace, made up for the tests, whose expected marts and reports were
+worked out by hand."""
 
 from __future__ import annotations
 

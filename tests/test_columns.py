@@ -117,3 +117,9 @@ def test_seconds_between_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert shifted == 7200 == df.select(expr).first().s
+
+
+def test_not_cancelled_is_the_negation(spark):
+    df = spark.createDataFrame([(None,), ("canceled",), ("unavailable",), ("shipped",), ("Canceled",)], "s string")
+    rows = df.select(C.is_cancelled("s").alias("c"), C.is_not_cancelled("s").alias("n")).collect()
+    assert all(r.c != r.n for r in rows)

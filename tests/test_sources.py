@@ -108,6 +108,7 @@ def test_latest_by_key(spark):
 
 
 def test_feed_payloads(spark):
+    # Made-up API payloads: a good one, an empty one, a truncated one and a failed call.
     ok = ('{"products":[{"id":1,"title":" crème ","category":"a","price":2.5,"rating":4.0,"stock":3,'
           '"extra":{"x":1}},{"id":2,"title":"b","rating":3.99,"price":1.0,"stock":1},'
           '{"id":3,"title":"c","rating":null,"stock":1},{"id":4,"title":"d","stock":1}],"total":4}')
