@@ -59,7 +59,7 @@ def refresh_warehouse(
     store: TableStore,
     full_refresh: bool = False,
     on_table_written: Callable[[str], None] | None = None,
-    workers: int = 4,
+    workers: int = 8,
 ) -> DataFrame:
     """Load raw tables, build seven silver tables and four gold marts.
 
