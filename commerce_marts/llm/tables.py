@@ -74,6 +74,17 @@ def maybe_set(bits: Column, h: Column, log2_bits: int = 22) -> Column:
     return F.getbit(word, h.bitwiseAND(63).cast("int")) == 1
 
 
+def without_rows(df: DataFrame, rows: DataFrame) -> DataFrame:
+    """``df`` without the rows whose ROW_KEY is in ``rows``.
+
+    Only rows that may be in it are joined; all others stay where they are read.
+    """
+    rows = stored(rows.select(*ROW_KEY, F.xxhash64(*ROW_KEY).alias("__hash")), "unwanted-rows")
+    keyed = with_row_key(df)
+    maybe = maybe_set(hash_bits(rows, "__hash"), F.xxhash64(*ROW_KEY))
+    return keyed.where(~maybe).union(keyed.where(maybe).join(rows, list(ROW_KEY), "left_anti")).drop(*ROW_KEY)
+
+
 def ranks_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, block: str) -> DataFrame:
     """Number the rows of each key from 0 without gaps, in the order of ``block`` and ``order``.
 
