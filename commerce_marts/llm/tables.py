@@ -82,7 +82,15 @@ def without_rows(df: DataFrame, rows: DataFrame) -> DataFrame:
     rows = stored(rows.select(*ROW_KEY, F.xxhash64(*ROW_KEY).alias("__hash")), "unwanted-rows")
     keyed = with_row_key(df)
     maybe = maybe_set(hash_bits(rows, "__hash"), F.xxhash64(*ROW_KEY))
-    return keyed.where(~maybe).unionByName(keyed.where(maybe).join(rows, list(ROW_KEY), "left_anti")).drop(*ROW_KEY)
+    return keyed.where(~maybe).unionByName(keyed.where(maybe).join(rows.drop("__hash"), list(ROW_KEY), "left_anti")).drop(*ROW_KEY)
+
+
+def only_rows(df: DataFrame, rows: DataFrame) -> DataFrame:
+    """``df`` with only the rows whose ROW_KEY is in ``rows``; only rows that may be are joined."""
+    rows = stored(rows.select(*ROW_KEY, F.xxhash64(*ROW_KEY).alias("__hash")), "wanted-rows")
+    keyed = with_row_key(df)
+    maybe = maybe_set(hash_bits(rows, "__hash"), F.xxhash64(*ROW_KEY))
+    return keyed.where(maybe).join(rows.drop("__hash"), list(ROW_KEY), "left_semi").drop(*ROW_KEY)
 
 
 def ranks_within(df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, block: str) -> DataFrame:
