@@ -17,7 +17,7 @@ CANCELLED_STATUSES = ("canceled", "unavailable")
 DELIVERED_STATUS = "delivered"
 
 # Raw times are text in this exact shape; anything else is not a valid time.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # A new word starts after any character that is not a Unicode letter or digit.
 WORD_START_SPLIT = r"(?<=[^\p{L}\p{N}])"

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commerce_marts.session import scratch_path
+
 
 def latest_by_key(df: DataFrame, keys: Sequence[str], version: Sequence[Column | str]) -> DataFrame:
     """Keep one row per key: the one with the greatest version (NULL lowest).
@@ -30,12 +32,12 @@ def unpivot_columns(df: DataFrame, columns: Sequence[str], name_col: str = "colu
     return df.select(F.inline(pairs))
 
 
-def share_of_total(value: str, partition: Sequence[str] = ()) -> Column:
-    """``value / sum(value)`` over the partition (the whole frame by default).
+def share_of_total(value: str, partition: Sequence[str] = (), whole: float = 1.0) -> Column:
+    """``whole * value / sum(value)``, divided last so that ties stay exact, over the partition (the whole frame by default).
 
     Meant for aggregated rows: a global window runs in one task.
     """
-    return F.col(value) / F.sum(value).over(Window.partitionBy(*partition))
+    return F.col(value) * whole / F.sum(value).over(Window.partitionBy(*partition))
 
 
 def rank_within(partition: Sequence[str], order: Sequence[Column]) -> Column:
@@ -54,6 +56,10 @@ def ranked_running_sum(df: DataFrame, order: Sequence[Column], value: str,
     so a small table) are added back.
     """
     ordered = df.orderBy(*order).withColumn("_rrs_chunk", F.spark_partition_id())
+    # Written once: two runs of the sort may draw the ranges differently.
+    path = scratch_path(df.sparkSession, "ranked")
+    ordered.write.parquet(path)
+    ordered = df.sparkSession.read.schema(ordered.schema).parquet(path)
     within = Window.partitionBy("_rrs_chunk").orderBy(*order)
     ranked = ordered.withColumn("_rrs_pos", F.row_number().over(within)).withColumn(
         "_rrs_run", F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))

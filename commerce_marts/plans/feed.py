@@ -28,7 +28,7 @@ QUARANTINE_TABLE = "feed_payload_quarantine"
 
 def rated_products(snapshots: DataFrame, min_rating: float = MIN_RATING) -> DataFrame:
     """Products rated at least ``min_rating``, under the feed's output names."""
-    return snapshots.where(F.col("rating") >= min_rating).select(
+    return snapshots.where((F.col("rating") >= min_rating) & ~F.isnan("rating")).select(
         F.col("id").alias("id_produk"),
         F.upper("title").alias("nama_produk"),
         F.col("stock").alias("stok"),

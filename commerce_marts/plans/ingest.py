@@ -43,7 +43,7 @@ def ingest_manifest(spark: SparkSession, manifest: Sequence[ManifestEntry], stor
             statuses.append((entry.table, "loaded", store.read(entry.table).count(), None))
         except Exception as exc:
             message = f"{type(exc).__name__}: {str(exc).strip() or 'load failed'}"
-            statuses.append((entry.table, "failed", None, message[:2000]))
+            statuses.append((entry.table, "failed", None, message))
     return spark.createDataFrame(statuses, STATUS_SCHEMA)
 
 

@@ -20,7 +20,9 @@ MISSING_MARKERS = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+# A cast alone would also take text such as 10D or 20F.
+NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
@@ -60,7 +62,7 @@ def infer_column_types(df: DataFrame) -> dict[str, str]:
         c = F.col(name)
         present = c.isNotNull()
         not_int = present & ~(c.rlike(INTEGER_TEXT) & c.try_cast("bigint").isNotNull())
-        not_num = present & c.try_cast("double").isNull()
+        not_num = present & ~(c.rlike(NUMBER_TEXT) & c.try_cast("double").isNotNull())
         checks += [F.count_if(not_int).alias(f"{name}__i"), F.count_if(not_num).alias(f"{name}__d")]
     flags = df.agg(*checks).first()
     types = {}

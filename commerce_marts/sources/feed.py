@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from commerce_marts.sources.schemas import FEED_ENVELOPE, FEED_PRODUCT
 
@@ -19,7 +20,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     A payload is readable when it succeeded (HTTP 200) and its body parses to
     an envelope holding a ``products`` array.
     """
-    env = F.from_json("body", FEED_ENVELOPE, {"mode": "PERMISSIVE"})
+    # As the only element of a list, a body with anything after its end doesn't parse.
+    bodies = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(FEED_ENVELOPE), {"mode": "PERMISSIVE"})
+    env = F.when(F.size(bodies) == 1, F.get(bodies, F.lit(0)))
     parsed = payloads.withColumn("_envelope", env)
     readable = (F.col("http_status") == 200) & F.col("_envelope.products").isNotNull()
     return parsed.withColumn("_readable", F.coalesce(readable, F.lit(False)))

@@ -47,6 +47,11 @@ def first_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def orders_once(orders: DataFrame) -> DataFrame:
+    """Each order id once, however late it arrives; all ids seen are kept as state."""
+    return orders.dropDuplicates(["order_id"])
+
+
 # ---- hourly order counts ---------------------------------------------------
 
 def orders_per_hour(orders: DataFrame) -> DataFrame:
@@ -94,9 +99,9 @@ def stream_orders_per_hour(spark: SparkSession, raw_dir: str) -> DataFrame:
 # ---- order de-duplication and late-delivery alerts ---------------------------
 
 def stream_order_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Pass each order id downstream once; repeats within 31 days are dropped."""
+    """Pass each order id downstream once; repeats are dropped."""
     sink = AppendSink(store_for_run(spark, "stream"), "orders_deduplicated", ["order_id"])
-    deduped = first_orders(file_stream(spark, raw_dir, "fact_order")).select(*ORDER_COLUMNS)
+    deduped = orders_once(file_stream(spark, raw_dir, "fact_order")).select(*ORDER_COLUMNS)
     run_until_caught_up(deduped.writeStream.outputMode("append").foreachBatch(sink),
                         scratch_path(spark, "cp-order-dedup"))
     return sink.read()
@@ -106,7 +111,7 @@ def late_deliveries(orders: DataFrame) -> DataFrame:
     delivered = C.parse_time("order_delivered_customer_date")
     estimated = C.parse_time("order_estimated_delivery_date")
     late = (F.col("order_status") == C.DELIVERED_STATUS) & delivered.isNotNull() & (delivered > estimated)
-    return first_orders(orders.where(late)).select(
+    return orders_once(orders.where(late)).select(
         "order_id", "customer_id", estimated.alias("order_estimated_delivery_date"),
         delivered.alias("order_delivered_customer_date"),
         C.days_between(estimated, delivered).alias("delay_days"),
@@ -160,7 +165,7 @@ def order_fact_sink(spark: SparkSession, path: str, raw: RawTables) -> OrderFact
 def stream_gold_fct_orders_upsert(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Keep the order fact current from the order stream, one upsert per micro-batch."""
     sink = order_fact_sink(spark, scratch_path(spark, "stream-order-fact"), RawTables(spark, raw_dir))
-    orders = first_orders(file_stream(spark, raw_dir, "fact_order"))
+    orders = orders_once(file_stream(spark, raw_dir, "fact_order"))
     run_until_caught_up(orders.writeStream.outputMode("append").foreachBatch(sink),
                         scratch_path(spark, "cp-order-fact"))
     return sink.read()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from commerce_marts.operators.relational import keyed_upsert
+from commerce_marts.sources.hadoop_fs import HadoopFS
 from commerce_marts.sources.schemas import RAW_SCHEMAS
 from commerce_marts.sources.table_store import TableStore
 
@@ -18,10 +19,12 @@ def file_stream(spark: SparkSession, folder: str, table: str, glob: str | None =
                 files_per_batch: int | None = None) -> DataFrame:
     """Parquet files of ``table`` arriving in ``folder`` as a stream.
 
-    By default only the file named after the table is read, which suits a
-    landing folder holding one file per table; pass ``glob`` (such as
-    '*.parquet') for a folder that receives many files of one table.
+    By default the table is the file named after it, or all files in the folder
+    of that name; pass ``glob`` (such as '*.parquet') for a folder that receives
+    files of one table only.
     """
+    if glob is None and HadoopFS(spark).is_folder(f"{folder}/{table}.parquet"):
+        folder, glob = f"{folder}/{table}.parquet", "*.parquet"
     reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("pathGlobFilter", glob or f"{table}.parquet")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
