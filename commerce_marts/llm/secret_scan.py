@@ -66,7 +66,8 @@ def scan_for_secrets(docs: DataFrame, ledger: str, rules: int = RULES_VERSION) -
     """
     spark = docs.sparkSession
     schema = "blob binary, spans array<struct<start: bigint, kind: int, end: bigint>>, rules int"
-    paths = stored(with_row_key(docs).select(*ROW_KEY, "doc_id", blob_id().alias("blob")), "paths")
+    docs = with_row_key(docs)
+    paths = stored(docs.select(*ROW_KEY, "doc_id", blob_id().alias("blob")), "paths")
     first = paths.groupBy("blob").agg(F.min(F.struct(*ROW_KEY)).alias("row"))
     try:
         known = spark.read.schema(schema).parquet(ledger).where(F.col("rules") == rules)

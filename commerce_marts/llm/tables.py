@@ -32,8 +32,11 @@ def with_row_key(df: DataFrame) -> DataFrame:
     """Add the columns ``ROW_KEY``: which file a row is in, and where.
 
     They tell repeated rows apart and stay the same however the table is split
-    into tasks. A DataFrame that isn't a plain read of files is written first.
+    into tasks. A DataFrame that isn't a plain read of files is written first, so
+    add the key once where several steps have to agree on it; if there, it stays.
     """
+    if set(ROW_KEY) <= set(df.columns):
+        return df
     try:
         return df.select(
             "*",

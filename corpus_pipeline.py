@@ -15,27 +15,31 @@ from commerce_marts.llm.exact_dedup import mark_exact_copies
 from commerce_marts.llm.language_id import UNKNOWN, identify_languages, train
 from commerce_marts.llm.near_dedup import near_duplicate_groups
 from commerce_marts.llm.packing import pack, tokenized_pieces
-from commerce_marts.llm.tables import read_table, stored, without_rows
+from commerce_marts.llm.tables import read_table, stored, with_row_key, without_rows
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or without a letter."""
+    docs = with_row_key(docs)
     found = identify_languages(docs, train(docs))
     return without_rows(docs, found.where(f"not has_letter and lang_pred = '{UNKNOWN}'"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
+    docs = with_row_key(docs)
     return without_rows(docs, mark_exact_copies(docs).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its five-word shingles."""
+    docs = with_row_key(docs)
     return without_rows(docs, near_duplicate_groups(docs).where("not first"))
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
+    docs = with_row_key(docs)
     found = benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
     return without_rows(docs, found.where("contaminated"))
 
