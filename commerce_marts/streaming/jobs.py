@@ -2,8 +2,8 @@
 
 Each job is a streaming DataFrame plus an exactly-once sink; running it with
 the same checkpoint resumes where the last committed micro-batch ended.
-Event times are UTC instants; a 31-day watermark bounds the state kept for
-late rows and for recognising repeated orders.
+Event times are UTC instants. Counts per hour and day keep state for 31 days;
+jobs that must hold every order keep all order ids, however late one arrives.
 """
 
 from __future__ import annotations
