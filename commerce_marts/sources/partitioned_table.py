@@ -56,26 +56,36 @@ class PartitionedTable:
             raise FileNotFoundError(f"{self.path} has no published batch")
         return self.spark.read.parquet(*paths)
 
-    def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace target rows whose key is in ``batch`` within the touched partitions."""
-        tagged = batch.withColumn(
-            PART_COLUMN, F.coalesce(self.partition.cast("string"), F.lit("unknown"))
-        ).persist()
+    def last_batch(self) -> int | None:
+        """The number of the newest published batch."""
+        manifests = self._manifests()
+        return int(manifests[-1][0]) if manifests else None
+
+    def upsert(self, batch: DataFrame, batch_id: int, moving: bool = False) -> None:
+        """Replace target rows whose key is in ``batch`` within the touched partitions.
+
+        With ``moving``, a key may have changed its partition: its old row is looked for in
+        all of them, and those that hold one are rewritten too.
+        """
+        tagged = self._tagged(batch).persist()
         try:
-            self._upsert(tagged, batch_id)
+            self._upsert(tagged, batch_id, moving)
         finally:
             tagged.unpersist()
 
-    def _upsert(self, tagged: DataFrame, batch_id: int) -> None:
-        # The partition values of one batch: at most one per partition of the table.
-        touched = sorted(r[0] for r in tagged.select(PART_COLUMN).distinct().collect())
+    def _tagged(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(PART_COLUMN, F.coalesce(self.partition.cast("string"), F.lit("unknown")))
+
+    def _upsert(self, tagged: DataFrame, batch_id: int, moving: bool) -> None:
         current = self.partitions(before_batch=batch_id)
+        parts = tagged.select(PART_COLUMN)
+        if moving and current:
+            target = self._tagged(self.spark.read.parquet(*current.values()))
+            parts = parts.union(target.join(tagged.select(*self.keys), self.keys, "left_semi").select(PART_COLUMN))
+        # The partition values of one batch: at most one per partition of the table.
+        touched = sorted(r[0] for r in parts.distinct().collect())
         old_paths = [current[p] for p in touched if p in current]
-        old = None
-        if old_paths:
-            old = self.spark.read.parquet(*old_paths).withColumn(
-                PART_COLUMN, F.coalesce(self.partition.cast("string"), F.lit("unknown"))
-            )
+        old = self._tagged(self.spark.read.parquet(*old_paths)) if old_paths else None
         merged = keyed_upsert(old, tagged, self.keys)
         stamp = f"{batch_id:020d}-{time.time_ns():020d}"
         data = f"{self.path}/p-{stamp}"
@@ -83,8 +93,10 @@ class PartitionedTable:
         if self.sort_keys:
             out = out.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in self.sort_keys])
         out.write.partitionBy(PART_COLUMN).mode("errorifexists").parquet(data)
-        rewritten = {p: f"{data}/{PART_COLUMN}={p}" for p in touched}
-        current.update({p: d for p, d in rewritten.items() if self.fs.exists(d)})
+        for p in touched:
+            current.pop(p, None)  # a partition that has lost all its rows has no folder
+            if self.fs.exists(f"{data}/{PART_COLUMN}={p}"):
+                current[p] = f"{data}/{PART_COLUMN}={p}"
         manifest = f"{self.path}/m-{stamp}"
         self.fs.mkdirs(manifest)
         self.fs.touch(f"{manifest}/manifest.txt", "".join(f"{p}\t{d}\n" for p, d in sorted(current.items())))

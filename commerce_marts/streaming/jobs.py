@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from commerce_marts.functions import columns as C
 from commerce_marts.plans.common import store_for_run
 from commerce_marts.plans.feed import APPENDED_TABLE, QUARANTINE_TABLE, rated_products
-from commerce_marts.plans.gold import order_fact
-from commerce_marts.plans.silver import clean_order_items, clean_orders, clean_payments, clean_reviews
+from commerce_marts.plans.order_changes import fact_of_orders
 from commerce_marts.session import scratch_path
 from commerce_marts.sources.feed import parse_payloads, product_snapshots, unreadable_payloads
 from commerce_marts.sources.partitioned_table import PartitionedTable
@@ -144,12 +143,7 @@ class OrderFactSink:
         self.raw = raw
 
     def build(self, batch: DataFrame) -> DataFrame:
-        orders = clean_orders(batch.select(*ORDER_COLUMNS))
-        ids = batch.select("order_id").distinct()
-        items = clean_order_items(self.raw.fact_order_item.join(ids, "order_id", "left_semi"))
-        pays = clean_payments(self.raw.fact_order_payment.join(ids, "order_id", "left_semi"))
-        reviews = clean_reviews(self.raw.fact_order_review.join(ids, "order_id", "left_semi"))
-        return order_fact(orders, items, pays, reviews)
+        return fact_of_orders(batch.select(*ORDER_COLUMNS), self.raw)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(self.build(batch), batch_id)

@@ -14,6 +14,7 @@ TABLES = (
     "dim_product",
     "dim_product_category",
     "fact_order",
+    "fact_order_change",
     "fact_order_item",
     "fact_order_payment",
     "fact_order_review",
