@@ -12,9 +12,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commerce_marts.functions import columns as C
@@ -25,6 +24,10 @@ from commerce_marts.sources.tables import RawTables
 
 SPLIT_TIME = "2018-05-01"
 SEED = 7
+#: Buyers that a product needs before what they share with others counts for half.
+DAMPING = 50
+#: So many of the most popular products are sent to all tasks.
+FIRST_PLACES = 1000
 
 
 def order_features(raw: RawTables) -> DataFrame:
@@ -201,40 +204,75 @@ def customer_segments_kmeans(spark: SparkSession, raw_dir: str, k: int = 5) -> D
     )
 
 
-def dense_ids(values: DataFrame, column: str, id_col: str) -> DataFrame:
-    """Consecutive integer ids 0..n-1 for the distinct values of ``column``,
-    numbered by a range-partitioned sort rather than a driver-side dictionary."""
-    distinct = values.select(column).distinct().withColumn("_one", F.lit(1))
-    ranked = ranked_running_sum(distinct, [F.col(column)], "_one", position_col="_pos", running_col="_run")
-    return ranked.select(column, (F.col("_pos") - 1).cast("int").alias(id_col))
-
-
 def purchase_counts(raw: RawTables) -> DataFrame:
-    """Implicit feedback: item rows per (buyer, product)."""
+    """Item rows per (buyer, product) on orders that were not cancelled."""
     customers = raw.dim_customer.select("customer_id", "customer_unique_id").distinct()
-    orders = raw.fact_order.select("order_id", "customer_id").distinct()
+    orders = raw.fact_order.where(C.is_not_cancelled("order_status")).select("order_id", "customer_id").distinct()
     bought = raw.fact_order_item.join(orders, "order_id").join(customers, "customer_id")
-    return bought.groupBy("customer_unique_id", "product_id").agg(F.count(F.lit(1)).cast("float").alias("n"))
-
-
-def recommend(counts: DataFrame, k: int = 10) -> DataFrame:
-    """Fit implicit-feedback ALS on (customer_unique_id, product_id, n) and return
-    the top ``k`` products per buyer with rank and score."""
-    users = dense_ids(counts, "customer_unique_id", "user")
-    items = dense_ids(counts, "product_id", "item")
-    ratings = cut_lineage(counts.join(users, "customer_unique_id").join(items, "product_id"))
-    # A small, strongly regularised factorisation held out best on these tables,
-    # whose purchases follow product popularity more than shared taste.
-    als = ALS(userCol="user", itemCol="item", ratingCol="n", implicitPrefs=True, rank=4, maxIter=10,
-              regParam=0.5, alpha=40.0, seed=SEED, coldStartStrategy="drop", checkpointInterval=5)
-    model = als.fit(ratings)
-    recs = model.recommendForAllUsers(k).select("user", F.posexplode("recommendations").alias("_pos", "_r"))
-    return recs.join(users, "user").join(items, F.col("_r.item") == items["item"]).select(
-        "customer_unique_id", (F.col("_pos") + 1).cast("bigint").alias("rank"), "product_id",
-        F.col("_r.rating").cast("double").alias("score"),
+    return bought.groupBy("customer_unique_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def related_products(bought: DataFrame, buyers: int, min_shared: int, profile: int, neighbours: int) -> DataFrame:
+    """For each product, those bought by the same buyers more often than popularity explains.
+
+    ``gain`` is by how much the share of buyers rises among those of the product; it is
+    damped, so that a few shared buyers of a rare product don't count for much. The
+    ``profile`` least common products of each buyer form pairs, which bounds their number.
+    """
+    rarest = Window.partitionBy("customer_unique_id").orderBy("buyers", "product_id")
+    mine = bought.withColumn("_r", F.row_number().over(rarest)).where(F.col("_r") <= profile)
+    other = mine.select("customer_unique_id", F.col("product_id").alias("related"), F.col("buyers").alias("related_buyers"))
+    pairs = (
+        mine.join(other, "customer_unique_id").where("product_id != related")
+        .groupBy("product_id", "buyers", "related", "related_buyers").agg(F.count(F.lit(1)).alias("shared"))
+        .where(F.col("shared") >= min_shared)
+    )
+    expected = F.col("buyers") * F.col("related_buyers") / F.lit(buyers)
+    gains = pairs.withColumn("gain", (F.col("shared") - expected) / (F.col("buyers") + DAMPING)).where("gain > 0")
+    best = Window.partitionBy("product_id").orderBy(F.desc("gain"), "related")
+    return gains.withColumn("_r", F.row_number().over(best)).where(F.col("_r") <= neighbours).select(
+        "product_id", "related", "related_buyers", "gain")
+
+
+def popular_products(bought: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """For each buyer, the ``k`` most popular products that they have not bought."""
+    taken = bought.groupBy("customer_unique_id").agg(F.collect_set("place").alias("taken"))
+    free = F.array_except(F.sequence(F.lit(1).cast("bigint"), F.size("taken") + F.lit(k).cast("bigint")), "taken")
+    places = taken.select("customer_unique_id", F.explode(F.slice(free, 1, k)).alias("place"))
+    # Nearly all places are among the first, the same few for every buyer.
+    first = places.where(F.col("place") <= FIRST_PLACES).join(
+        F.broadcast(products.where(F.col("place") <= FIRST_PLACES)), "place")
+    return first.unionByName(places.where(F.col("place") > FIRST_PLACES).join(products, "place"))
+
+
+def recommend(counts: DataFrame, k: int = 10, min_shared: int = 3, profile: int = 50, neighbours: int = 50) -> DataFrame:
+    """The ``k`` products that each buyer of ``counts`` (customer_unique_id, product_id) is most likely to buy next.
+
+    Candidates are products related to those bought and the most popular ones; products
+    already bought are left out. The score is a product's share of all buyers plus its gains.
+    Every buyer gets ``k`` products unless fewer are left in the catalogue.
+    """
+    counts = cut_lineage(counts.select("customer_unique_id", "product_id").distinct())
+    buyers = counts.select("customer_unique_id").distinct().count()
+    sold = counts.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    products = ranked_running_sum(sold, [F.desc("buyers"), F.col("product_id")], "buyers", position_col="place")
+    products = products.select("product_id", "buyers", "place")
+    bought = cut_lineage(counts.join(products, "product_id"))
+    related = related_products(bought, buyers, min_shared, profile, neighbours)
+    similar = (
+        bought.select("customer_unique_id", "product_id").join(related, "product_id")
+        .groupBy("customer_unique_id", F.col("related").alias("product_id"), F.col("related_buyers").alias("buyers"))
+        .agg(F.sum("gain").alias("gain"))
+        .join(counts, ["customer_unique_id", "product_id"], "left_anti")
     )
+    popular = popular_products(bought, products, k).select("customer_unique_id", "product_id", "buyers", F.lit(0.0).alias("gain"))
+    scored = similar.unionByName(popular).groupBy("customer_unique_id", "product_id").agg(
+        (F.max("buyers") / F.lit(buyers) + F.sum("gain")).alias("score"))
+    best = Window.partitionBy("customer_unique_id").orderBy(F.desc("score"), "product_id")
+    return scored.withColumn("rank", F.row_number().over(best).cast("bigint")).where(F.col("rank") <= k).select(
+        "customer_unique_id", "rank", "product_id", "score")
 
 
 def product_recommendations(spark: SparkSession, raw_dir: str, k: int = 10) -> DataFrame:
-    """Top ``k`` products per buyer by implicit-feedback ALS on purchase counts."""
+    """``k`` products for each buyer, from what buyers of the same products bought and from popularity."""
     return recommend(purchase_counts(RawTables(spark, raw_dir)), k)

@@ -167,34 +167,46 @@ def stream_gold_fct_orders_upsert(spark: SparkSession, raw_dir: str) -> DataFram
 
 # ---- running seller totals ----------------------------------------------------
 
-def stream_seller_running_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Running items, cleaned revenue, freight and distinct orders per seller.
+def seller_changes(items: DataFrame) -> DataFrame:
+    """What arriving item rows add to their seller: one row per item, one per new (seller, order).
 
-    Sums are kept by one aggregation; distinct orders by a second query that
-    de-duplicates (seller, order) pairs, whose state is spread by pair rather
-    than by seller, so a dominant seller is not a single hot state key.
+    Only the pairs are state, so a dominant seller is not a single hot state key.
     """
-    store = store_for_run(spark, "stream")
-    items = file_stream(spark, raw_dir, "fact_order_item")
-    totals = items.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.sum(C.cents(C.non_negative("price"))).alias("_revenue_cents"),
-        F.sum(C.cents(C.non_negative("freight_value"))).alias("_freight_cents"),
+    none = F.lit(0).cast("bigint")
+    sold = items.select(
+        "seller_id", F.lit(1).cast("bigint").alias("items"), none.alias("orders"),
+        C.cents(C.non_negative("price")).alias("revenue"), C.cents(C.non_negative("freight_value")).alias("freight"),
     )
-    orders = items.select("seller_id", "order_id").dropDuplicates().groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("orders")
+    orders = items.select("seller_id", "order_id").dropDuplicates().select(
+        "seller_id", none.alias("items"), F.lit(1).cast("bigint").alias("orders"), none.alias("revenue"), none.alias("freight"),
     )
-    totals_sink = UpsertSink(store, "seller_running_totals", ["seller_id"])
-    orders_sink = UpsertSink(store, "seller_running_orders", ["seller_id"])
-    run_until_caught_up(totals.writeStream.outputMode("update").foreachBatch(totals_sink),
+    return sold.unionByName(orders)
+
+
+class SellerTotalsSink(UpsertSink):
+    """Adds each micro-batch of ``seller_changes`` to the totals of its sellers."""
+
+    def __init__(self, store: TableStore):
+        super().__init__(store, "seller_running_totals", ["seller_id"])
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        before = self.store.read_before_batch(self.table, batch_id)
+        if before is not None:
+            batch = batch.unionByName(before.withColumns({c: C.cents(c) for c in ("revenue", "freight")}))
+        totals = batch.groupBy("seller_id").agg(
+            F.sum("items").alias("items"), F.sum("orders").alias("orders"),
+            C.from_cents(F.sum("revenue")).alias("revenue"), C.from_cents(F.sum("freight")).alias("freight"),
+        )
+        self.store.publish_batch_version(self.table, totals, batch_id, self.keys)
+
+
+def stream_seller_running_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Running items, distinct orders, cleaned revenue and freight per seller, in one table."""
+    sink = SellerTotalsSink(store_for_run(spark, "stream"))
+    changes = seller_changes(file_stream(spark, raw_dir, "fact_order_item"))
+    run_until_caught_up(changes.writeStream.outputMode("append").foreachBatch(sink),
                         scratch_path(spark, "cp-seller-totals"))
-    run_until_caught_up(orders.writeStream.outputMode("update").foreachBatch(orders_sink),
-                        scratch_path(spark, "cp-seller-orders"))
-    joined = totals_sink.read().join(orders_sink.read(), "seller_id", "left")
-    return joined.select(
-        "seller_id", F.col("items").cast("bigint"), F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
-        C.from_cents("_revenue_cents").alias("revenue"), C.from_cents("_freight_cents").alias("freight"),
-    )
+    return sink.read()
 
 
 # ---- daily revenue per category ------------------------------------------------

@@ -129,9 +129,21 @@ def test_segments_cover_every_buyer_once(spark, sf0001):
 def test_recommendations(spark, sf0001):
     recs = models.product_recommendations(spark, sf0001)
     per_buyer = recs.groupBy("customer_unique_id").count().collect()
-    assert per_buyer and all(r["count"] <= 10 for r in per_buyer)
-    known = RawTables(spark, sf0001).fact_order_item.select("product_id").distinct()
-    assert recs.join(known, "product_id", "left_anti").count() == 0
+    bought = models.purchase_counts(RawTables(spark, sf0001))
+    assert len(per_buyer) == bought.select("customer_unique_id").distinct().count()
+    assert all(r["count"] == 10 for r in per_buyer)
+    assert recs.join(bought, "product_id", "left_anti").count() == 0
+    assert recs.join(bought, ["customer_unique_id", "product_id"]).count() == 0
+
+
+def test_recommendations_follow_shared_taste(spark):
+    # Made up: two circles of buyers with three products each, and one buyer who has bought all but one.
+    rows = [(f"{circle}{i}", f"{circle}-{p}") for circle in "ab" for i in range(60) for p in range(3) if i % 3 != p or i < 30]
+    rows += [("all", f"{circle}-{p}") for circle in "ab" for p in range(3) if (circle, p) != ("b", 2)]
+    recs = models.recommend(spark.createDataFrame(rows, "customer_unique_id string, product_id string"), 2)
+    found = {(r["customer_unique_id"], r["rank"]): r["product_id"] for r in recs.collect()}
+    assert all(found[f"{circle}{i}", 1] == f"{circle}-{i % 3}" for circle in "ab" for i in range(30, 60))
+    assert found["all", 1] == "b-2" and ("all", 2) not in found
 
 
 def test_recommendations_find_held_out_purchases(spark, sf001):
@@ -146,7 +158,7 @@ def test_recommendations_find_held_out_purchases(spark, sf001):
     train = counts.join(held, ["customer_unique_id", "product_id"], "left_anti")
     hits = models.recommend(train, 10).join(held, ["customer_unique_id", "product_id"]).count()
     random_hits = held.count() * 10 / counts.select("product_id").distinct().count()
-    assert hits > 2 * random_hits
+    assert hits > 4 * random_hits
 
 
 def test_segments_are_separated(spark, sf0001):

@@ -80,3 +80,18 @@ def test_order_fact_stream_multi_batch(spark, sf0001):
     orders = jobs.first_orders(file_stream(spark, src, "fact_order", glob="*.parquet", files_per_batch=1))
     run_until_caught_up(orders.writeStream.foreachBatch(sink), os.path.join(tempfile.mkdtemp(prefix="run-"), "cp"))
     assert_same(sink.read(), duck(sf0001), jobs.STREAM_GOLD_FCT_ORDERS_UPSERT_SQL)
+
+
+def test_seller_totals_are_current_after_every_batch(spark, sf0001):
+    sink = jobs.SellerTotalsSink(store_for_run(spark, "test-stream"))
+    rows = []
+
+    def checked(batch, batch_id):
+        sink(batch, batch_id)
+        sink(batch, batch_id)  # a replayed batch changes nothing
+        rows.append(sink.read().agg(F.sum("items")).first()[0])
+
+    items = file_stream(spark, arrivals(spark, sf0001, "fact_order_item"), "fact_order_item", "*.parquet", files_per_batch=1)
+    run_until_caught_up(jobs.seller_changes(items).writeStream.foreachBatch(checked), os.path.join(tempfile.mkdtemp(prefix="run-"), "cp"))
+    assert len(rows) == 4 and rows == sorted(set(rows))
+    assert_same(sink.read(), duck(sf0001), jobs.STREAM_SELLER_RUNNING_REVENUE_SQL)

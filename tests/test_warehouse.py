@@ -77,3 +77,18 @@ def test_refresh_from_csv_exports_matches_parquet(spark, sf0001):
     a = store_csv.read("gold_dim_sellers")
     b = store_pq.read("gold_dim_sellers")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_a_write_that_breaks_off_leaves_the_earlier_version(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    store = TableStore(spark, tempfile.mkdtemp(prefix="run-"))
+    items = parquet_sources(spark, sf0001)["fact_order_item"]()
+    store.publish("fact_order_item", items)
+    failed = F.raise_error(F.lit("stopped")).cast("boolean")
+    broken = items.where(F.when(F.monotonically_increasing_id() >= 100, failed).otherwise(True))
+    with pytest.raises(Exception, match="stopped"):
+        store.publish("fact_order_item", broken)
+    assert store.read("fact_order_item").count() == items.count()
+    store.publish("fact_order_item", items.limit(5))
+    assert store.read("fact_order_item").count() == 5
