@@ -14,7 +14,7 @@ from commerce_marts.llm.decontaminate import benchmark_overlap
 from commerce_marts.llm.exact_dedup import mark_exact_copies
 from commerce_marts.llm.language_id import UNKNOWN, identify_languages, train
 from commerce_marts.llm.near_dedup import near_duplicate_groups
-from commerce_marts.llm.packing import pack, tokenized_pieces
+from commerce_marts.llm.packing import join_pieces, pack, tokenized_pieces
 from commerce_marts.llm.tables import read_table, stored, with_row_key, without_rows
 
 
@@ -45,8 +45,8 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's place in sequences of 4096 tokens."""
-    return pack(tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    """Training sequences of 4096 tokens: their token ids, and which documents they hold."""
+    return join_pieces(pack(tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))))
 
 
 STAGES = [
