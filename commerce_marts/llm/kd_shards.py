@@ -3,7 +3,8 @@
 A node that is to become m shards is split in two along the dimension in which it is widest,
 at the weighted median (or, for an odd m, the matching share of its bytes). The medians of all
 nodes of a level are found together, from sums over bins that are narrowed a few times; only
-these sums reach the driver. Everything is built from Spark's own functions.
+these sums reach the driver. The cuts then tell every document its shard where it is read, so the
+texts are moved once, to the files of their shard. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -18,6 +19,10 @@ from commerce_marts.llm.tables import ROW_KEY, ranks_within, read_table, stored,
 DIMENSIONS = ("by_size", "by_text")
 #: Bins of a node in each narrowing; after four, a bin is narrower than the distance of any two values.
 BINS, NARROWINGS = 4096, 4
+#: Bytes of text in a file of a shard.
+FILE_BYTES = 16 << 20
+#: What a written document has besides its own columns and ROW_KEY.
+ADDED = ("__size", "__text_crc32", "__shard", "__part")
 
 
 class Node:
@@ -26,12 +31,12 @@ class Node:
     def __init__(self, first: int, shards: int) -> None:
         self.first, self.shards, self.cut, self.below = first, shards, None, ()
 
-    def place(self) -> Column:
-        """The node (by its first shard) in which a row lies."""
+    def place(self, within: str = "") -> Column:
+        """The node (by its first shard) in which a row lies; ``within`` goes before the names of the dimensions."""
         if not self.below:
             return F.lit(self.first)
         dimension, value = self.cut
-        return F.when(F.col(dimension) < value, self.below[0].place()).otherwise(self.below[1].place())
+        return F.when(F.col(within + dimension) < value, self.below[0].place(within)).otherwise(self.below[1].place(within))
 
 
 def split_level(points: DataFrame, root: Node, nodes: list[Node]) -> list[Node]:
@@ -69,29 +74,46 @@ def split_level(points: DataFrame, root: Node, nodes: list[Node]) -> list[Node]:
     return [x for node in nodes for x in node.below]
 
 
-def shard_by_size(docs: DataFrame, shards: int = 24) -> DataFrame:
-    """Every row of ``docs`` (doc_id, text) in one of ``shards`` shards.
+def write_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
+    """Write every row of ``docs`` (doc_id, text, others) to one of ``shards`` shards.
 
     A row's size is the bytes of its text in UTF-8 and 8 more; the sums of the shards are near
     equal. The dimensions are the size and a checksum of the text, each scaled to 0..1, so equal
-    texts share a shard unless a cut has to go through them. A null text is empty. Returns
-    doc_id, size, text_crc32, shard and slot (the row's place in its shard, from 0).
+    texts share a shard unless a cut has to go through them. A null text is empty. Each shard is
+    a folder of files of about FILE_BYTES, sorted by doc_id. Returns the written rows: all columns
+    of ``docs``, ROW_KEY and ADDED.
     """
     text = F.coalesce("text", F.lit("")).cast("binary")
-    rows = with_row_key(docs).select(*ROW_KEY, "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    docs = with_row_key(docs).withColumns({"__size": (F.octet_length(text) + 8).cast("long"), "__text_crc32": F.crc32(text)})
     # Under the last digit of each value, rows are spread, so that no group is too large to cut.
-    spread = F.pmod(F.xxhash64(*ROW_KEY), F.lit(1 << 20)) / float(1 << 20)
+    spread = F.pmod(F.xxhash64(*ROW_KEY), F.lit(1 << 20)) / float(1 << 20) * 1e-10
     values = {
-        "by_size": 1 - 4096 / (4096 + F.col("size")),
-        "by_text": F.col("text_crc32") / float(1 << 32),
+        "by_size": 1 - 4096 / (4096 + F.col("__size")) + spread,
+        "by_text": F.col("__text_crc32") / float(1 << 32) + spread,
     }
-    points = stored(rows.select("*", F.spark_partition_id().alias("block"), *((v + spread * 1e-10).alias(k) for k, v in values.items())), "points")
+    points = stored(docs.select(F.col("__size").alias("size"), *(v.alias(k) for k, v in values.items())), "points")
     root = Node(0, shards)
     level = [root]
     while level := [n for n in level if n.shards > 1]:
         level = split_level(points, root, level)
-    placed = stored(points.select(*ROW_KEY, "doc_id", "size", "text_crc32", "block", root.place().alias("shard")), "shards")
-    return ranks_within(placed, ["shard"], ["doc_id", *ROW_KEY], "slot", "block").select("doc_id", "size", "text_crc32", "shard", "slot")
+    parts = -(-(points.agg(F.sum("size")).first()[0] or 1) // (shards * FILE_BYTES))
+    placed = (
+        docs.select("*", F.struct(*(v.alias(k) for k, v in values.items())).alias("__point"))
+        .withColumn("__shard", root.place("__point."))
+        .withColumn("__part", F.pmod(F.xxhash64(*ROW_KEY, F.lit("part")), F.lit(parts)).cast("int"))
+        .drop("__point")
+    )
+    files = placed.repartition(shards * parts, "__shard", "__part").sortWithinPartitions("__shard", "__part", "doc_id", *ROW_KEY)
+    return stored(files, "shards", partitionBy="__shard")
+
+
+def shard_by_size(docs: DataFrame, shards: int = 24) -> DataFrame:
+    """Where ``write_shards`` puts every row of ``docs``.
+
+    Returns ROW_KEY, doc_id, size, text_crc32, shard and slot (the row's place in its shard, from 0).
+    """
+    written = write_shards(docs, shards).select(*ROW_KEY, "doc_id", *(F.col(c).alias(c[2:]) for c in ADDED))
+    return ranks_within(written, ["shard"], ["doc_id", *ROW_KEY], "slot", "part").select(*ROW_KEY, "doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
