@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
 
@@ -27,8 +26,8 @@ from commerce_marts.llm.tables import read_table, stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Merging in Spark takes time with the square of a word's length; longer ones are merged with a heap.
 LONGEST = 128
-#: Characters of text whose rare words are merged together.
-BLOCK = 1 << 24
+#: Characters of text that are numbered, and whose rare words are merged, together.
+BLOCK = 1 << 22
 BUCKETS = 1 << 16
 #: Merges are compared by rank * PLACES + place in the word.
 PLACES = 1 << 20
@@ -76,26 +75,44 @@ def merge_with_heap(word: bytes, ranks: dict[bytes, int]) -> list[bytes]:
 class WordNumbers(dict):
     """Numbers (32 bits each) of the words in what stands between two spaces, found once each.
 
-    Words get the numbers of ``common``, and those not in it the next ones, in ``own``. A space
+    Words have the numbers in ``common``, and those not in it the next ones, in ``own``. A space
     followed by another character than white space starts a word, so texts can be cut there.
     """
 
-    def __init__(self, common: dict[bytes, int], ranks: dict[bytes, int]) -> None:
+    def __init__(self, common: dict[bytes, bytes], ranks: dict[bytes, int]) -> None:
         self.common, self.ranks, self.own = common, ranks, {}
         self.words = regex.compile(PATTERN).findall
+        self.rare: list[str] = []
+
+    def start_block(self) -> None:
+        """Forget the numbers in ``own``."""
+        for part in self.rare:
+            self.pop(part, None)
+        self.rare, self.own = [], {}
+        if len(self) > 1 << 18:
+            self.clear()
+
+    def number(self, word: bytes) -> bytes:
+        return self.common.get(word) or self.own.setdefault(word, (len(self.common) + len(self.own)).to_bytes(4, "little"))
 
     def of_words(self, text: str) -> bytes:
         words = [word.encode() for word in self.words(text)]
         if len(text) > LONGEST // 4:
             words = [part for word in words for part in ([word] if len(word) <= LONGEST else merge_with_heap(word, self.ranks))]
-        numbers = (self.common.get(word, -1) for word in words)
-        return array("i", [n if n >= 0 else self.own.setdefault(word, len(self.common) + len(self.own)) for word, n in zip(words, numbers)]).tobytes()
+        return b"".join(map(self.number, words))
 
     def __missing__(self, part: str) -> bytes:
         if not part or part[0].isspace():
             raise LookupError
-        self[part] = self.of_words(" " + part)
-        return self[part]
+        own, word = len(self.own), part.rstrip(".,")
+        if len(part) > LONGEST // 4 or not word.isalpha():
+            numbers = self.of_words(" " + part)
+        else:  # what the pattern would find, but faster
+            numbers = self.number(b" " + word.encode()) + (self.number(part[len(word) :].encode()) if part != word else b"")
+        if len(self.own) > own or not self.common:
+            self.rare.append(part)
+        self[part] = numbers
+        return numbers
 
     def of_text(self, text: str) -> bytes:
         first, *parts = text.split(" ")
@@ -105,6 +122,13 @@ class WordNumbers(dict):
             return self.of_words(text)
 
 
+def blocks(texts: list[str], size: int) -> Iterator[slice]:
+    """Cuts ``texts`` into runs of about ``size`` characters."""
+    block = np.cumsum([len(text) for text in texts]) // size
+    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
+    return (slice(start, end) for start, end in zip(cuts, cuts[1:]) if start < end)
+
+
 def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
     """All ranks as one literal: an array of small maps, in which a piece is found by its checksum."""
     pieces = spark.createDataFrame(pa.table({"piece": pa.array(ranks, pa.binary()), "rank": pa.array(ranks.values(), pa.int32())}))
@@ -165,15 +189,13 @@ def frequent_words(texts: DataFrame, ranks: dict[bytes, int], most: int) -> Data
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordNumbers({}, shared.value)
         for batch in batches:
-            words = WordNumbers({}, shared.value)
-            n = np.zeros(0, np.int64)
-            for text in batch.column("text").to_pylist():
-                found = np.bincount(np.frombuffer(words.of_text(text or ""), np.int32), minlength=0)
-                if len(found) > len(n):
-                    n = np.concatenate([n, np.zeros(max(len(found), 2 * len(n)) - len(n), np.int64)])
-                n[: len(found)] += found
-            yield pa.RecordBatch.from_arrays([pa.array(words.own, pa.binary()), pa.array(n[: len(words.own)])], ["word", "n"])
+            texts = [text or "" for text in batch.column("text").to_pylist()]
+            for block in blocks(texts, BLOCK):
+                found = np.frombuffer(b"".join(map(words.of_text, texts[block])), "<i4")
+                yield pa.RecordBatch.from_arrays([pa.array(words.own, pa.binary()), pa.array(np.bincount(found, minlength=len(words.own)))], ["word", "n"])
+                words.start_block()
 
     counts = texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = stored(counts.select("word", F.floor(8 * F.log2("n")).alias("level")), "word-counts")
@@ -193,61 +215,70 @@ def with_ids(blocks: DataFrame, table: Column) -> DataFrame:
     return blocks.withColumn("table", table).withColumn("ids", F.transform("own", lambda word: token_ids(word, F.col("table")))).drop("table")
 
 
-def encode(docs: DataFrame, rank_file: str, remembered: int = 1 << 19) -> DataFrame:
+def pieces_by_id(ranks: dict[bytes, int]) -> pa.Array:
+    pieces = [b""] * (max(ranks.values(), default=-1) + 1)
+    for piece, i in ranks.items():
+        pieces[i] = piece
+    return pa.array(pieces, pa.binary())
+
+
+def join_pieces(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """The bytes that each list of ``ids`` stands for."""
+    offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces.take(ids.flatten())), b"")
+
+
+def encode(docs: DataFrame, rank_file: str, remembered: int = 1 << 19, decoded: bool = False) -> DataFrame:
     """doc_id and ``ids``, the token ids of the text, for every row of ``docs`` (doc_id, text).
 
+    With ``decoded``, also the bytes that the ids decode to, so that they can be checked at once.
+
     A null text counts as empty and has no ids. Nothing in a text is taken for a special token.
     Up to ``remembered`` frequent words are merged beforehand; the result doesn't depend on it.
     """
     spark, ranks = docs.sparkSession, read_ranks(rank_file)
     docs, table = docs.select("doc_id", "text"), rank_table(spark, ranks)
     common = with_ids(frequent_words(docs, ranks, remembered), table).toArrow()
-    words = spark.sparkContext.broadcast(({word: i for i, word in enumerate(flat(common.column("own")).to_pylist())}, ranks))
-    common_ids = spark.sparkContext.broadcast(flat(common.column("ids")).cast(ID_LISTS))
+    common_words = spark.sparkContext.broadcast(({word: i.to_bytes(4, "little") for i, word in enumerate(flat(common.column("own")).to_pylist())}, ranks))
+    common_ids = spark.sparkContext.broadcast((flat(common.column("ids")).cast(ID_LISTS), pieces_by_id(ranks)))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordNumbers(*common_words.value)
         for batch in batches:
             texts = [text or "" for text in batch.column("text").to_pylist()]
-            blocks = np.cumsum([len(text) for text in texts]) // BLOCK
-            for at in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(blocks)) + 1):
-                numbers = WordNumbers(*words.value)
-                found = [numbers.of_text(texts[i]) for i in at]
-                doc_id = batch.column("doc_id").slice(at[0], len(at)) if len(at) else batch.column("doc_id")
-                columns = (doc_id, pa.array(found, pa.binary()), pa.array(numbers.own, pa.binary()))
+            for block in blocks(texts, BLOCK):
+                numbers = [words.of_text(text) for text in texts[block]]
+                columns = (batch.column("doc_id")[block], pa.array(numbers, pa.binary()), pa.array(words.own, pa.binary()))
                 yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(c)], c) for c in columns], ["doc_id", "numbers", "own"])
+                words.start_block()
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, pieces = common_ids.value
         for batch in batches:
             for row in range(len(batch)):
                 doc_id, numbers, own = (batch.column(c).slice(row, 1).flatten() for c in ("doc_id", "numbers", "ids"))
-                ids = pa.concat_arrays([common_ids.value, own.cast(ID_LISTS)])
-                for start in range(0, len(doc_id), 1024):
-                    some = numbers.slice(start, 1024)
-                    of_words = ids.take(pa.array(np.frombuffer(b"".join(some.to_pylist()), np.int32)))
+                of_words = pa.concat_arrays([common, own.cast(ID_LISTS)])
+                for start in range(0, len(doc_id), 256):
+                    some = numbers.slice(start, 256)
+                    found = of_words.take(pa.array(np.frombuffer(b"".join(some.to_pylist()), "<i4")))
                     ends = np.concatenate([[0], np.cumsum(pc.binary_length(some).to_numpy() // 4)])
-                    offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(of_words).to_numpy())])[ends]
-                    yield pa.RecordBatch.from_arrays([doc_id.slice(start, 1024), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), of_words.flatten())], ["doc_id", "ids"])
+                    offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(found).to_numpy())])[ends]
+                    ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found.flatten())
+                    columns = [doc_id.slice(start, 256), ids, *([join_pieces(ids, pieces)] if decoded else [])]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "decoded"][: len(columns)])
 
-    blocks = docs.mapInArrow(number, f"doc_id array<{id_type}>, numbers array<binary>, own array<binary>")
-    return with_ids(blocks, table).drop("own").mapInArrow(assemble, f"doc_id {id_type}, ids array<int>")
+    numbered = docs.mapInArrow(number, f"doc_id array<{id_type}>, numbers array<binary>, own array<binary>")
+    return with_ids(numbered, table).drop("own").mapInArrow(assemble, f"doc_id {id_type}, ids array<int>{', decoded binary' if decoded else ''}")
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """``encoded`` (doc_id, ids) with the bytes that the ids stand for in the column ``decoded``."""
-    pieces = read_ranks(rank_file)
-    by_id = [b""] * (max(pieces.values()) + 1)
-    for piece, i in pieces.items():
-        by_id[i] = piece
-    shared = encoded.sparkSession.sparkContext.broadcast(by_id)
+    shared = encoded.sparkSession.sparkContext.broadcast(pieces_by_id(read_ranks(rank_file)))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pa.array(shared.value, pa.binary())
         for batch in batches:
-            ids = batch.column("ids")
-            offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
-            joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces.take(ids.flatten())), b"")
-            yield pa.RecordBatch.from_arrays([*batch.columns, joined], ["doc_id", "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, join_pieces(batch.column("ids"), shared.value)], ["doc_id", "ids", "decoded"])
 
     rows = encoded.select("doc_id", "ids")
     return rows.mapInArrow(join, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, decoded binary")
@@ -256,7 +287,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """How many tokens every document has, and checksums of its ids and of what they decode to."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    found = decode(encode(read_table(spark, folder, "documents"), rank_file), rank_file)
+    found = encode(read_table(spark, folder, "documents"), rank_file, decoded=True)
     return found.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

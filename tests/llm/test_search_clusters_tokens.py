@@ -129,6 +129,8 @@ def test_byte_bpe_equals_tiktoken(spark, rank_file, remembered, monkeypatch):
     rows = byte_bpe.decode(encoded, rank_file).collect()
     expected = [*enumerate(TEXTS), (None, "a"), (0, TEXTS[0])]
     assert sorted(((r["doc_id"], r["ids"]) for r in rows), key=str) == sorted(((i, encoding.encode_ordinary(t or "")) for i, t in expected), key=str)
+    both = byte_bpe.encode(docs, rank_file, remembered, decoded=True)
+    assert sorted(map(tuple, both.collect()), key=str) == sorted(map(tuple, rows), key=str)
     assert sorted(hashlib.sha256(r["decoded"]).digest() for r in rows) == sorted(hashlib.sha256((t or "").encode()).digest() for _, t in expected)
 
 
