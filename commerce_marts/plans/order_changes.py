@@ -28,9 +28,16 @@ def fact_of_orders(orders: DataFrame, raw: RawTables, some: bool = True) -> Data
     return order_fact(clean_orders(orders), clean_order_items(items), clean_payments(payments), clean_reviews(reviews))
 
 
+def order_fact_table(spark: SparkSession, path: str, index_buckets: int = 64) -> PartitionedTable:
+    """The order fact by purchase month, with an index of the month that each order is in."""
+    month = F.date_format("order_purchase_timestamp", "yyyy-MM")
+    return PartitionedTable(spark, path, ["order_id"], month, ["order_id"], index_buckets)
+
+
 def refresh_order_fact(table: PartitionedTable, raw: RawTables) -> list[int]:
     """Fill ``table`` if it is new, then apply every export that it lacks, oldest first.
 
+    An order's purchase month may change, so ``table`` needs an index (see ``order_fact_table``).
     Returns the exports applied, each as its time in microseconds. The table records them, so a
     rerun applies only newer ones; an export has to arrive before the next one is applied.
     A cancelled order gives no row and leaves an earlier row of the order as it is.
@@ -44,14 +51,13 @@ def refresh_order_fact(table: PartitionedTable, raw: RawTables) -> list[int]:
     applied = sorted(r["at"] for r in exports)
     for at in applied:
         orders = changes.where(F.col("exported_at") == F.timestamp_micros(F.lit(at))).distinct()
-        table.upsert(fact_of_orders(orders, raw), at, moving=True)
+        table.upsert(fact_of_orders(orders, raw), at)
     return applied
 
 
 def gold_fct_orders_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The order fact after all exports of changed orders, split by purchase month."""
-    month = F.date_format("order_purchase_timestamp", "yyyy-MM")
-    table = PartitionedTable(spark, scratch_path(spark, "order-fact"), ["order_id"], month, ["order_id"])
+    table = order_fact_table(spark, scratch_path(spark, "order-fact"))
     refresh_order_fact(table, RawTables(spark, raw_dir))
     return table.read()
 

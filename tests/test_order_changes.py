@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from commerce_marts.plans.erasure import ERASED_TABLES, erase_buyers
 from commerce_marts.plans.exports import nested_orders, order_documents
 from commerce_marts.plans.feed_periods import rated_periods
 from commerce_marts.plans.forecast import category_demand_forecast, monthly_units
-from commerce_marts.plans.order_changes import refresh_order_fact
+from commerce_marts.plans.order_changes import order_fact_table, refresh_order_fact
 from commerce_marts.plans.reputation import SELLER_REVIEW_TEXT_RISK_SQL, seller_review_text_risk
 from commerce_marts.session import scratch_path
 from commerce_marts.sources.partitioned_table import PartitionedTable
@@ -31,21 +32,53 @@ def _rows(df):
 
 
 def test_moved_keys_leave_their_old_partition(spark):
-    table = PartitionedTable(spark, scratch_path(spark, "moves"), ["id"], F.col("month"), ["id"])
+    table = PartitionedTable(spark, scratch_path(spark, "moves"), ["id"], F.col("month"), ["id"], index_buckets=4)
     schema = "id long, month string, n long"
     table.upsert(spark.createDataFrame([(1, "a", 1), (2, "a", 1), (3, "b", 1), (4, "c", 1)], schema), 0)
     before = table.partitions()
-    table.upsert(spark.createDataFrame([(1, "b", 2), (3, "d", 2)], schema), 1, moving=True)
+    table.upsert(spark.createDataFrame([(1, "b", 2), (3, "d", 2)], schema), 1)
     assert _rows(table.read()) == [(1, "b", 2), (2, "a", 1), (3, "d", 2), (4, "c", 1)]
     assert table.partitions()["c"] == before["c"]
-    table.upsert(spark.createDataFrame([(4, "a", 3)], schema), 2, moving=True)
+    table.upsert(spark.createDataFrame([(4, "a", 3)], schema), 2)
     assert set(table.partitions()) == {"a", "b", "d"}
 
 
+def test_index_over_many_batches(spark):
+    """Random moves, null keys and replays; the index is read and grows only where its keys are."""
+    draw, expected = random.Random(5), {}
+    table = PartitionedTable(spark, scratch_path(spark, "moves"), ["id"], F.col("month"), ["id"], index_buckets=4)
+    for batch in range(12):
+        rows = {k: (k, draw.choice("abcde"), batch) for k in draw.sample([None, *range(40)], 41 if batch == 0 else 3)}
+        expected |= rows
+        before = table.index_parts()
+        for _ in range(1 + (batch % 5 == 2)):  # a replayed batch
+            table.upsert(spark.createDataFrame(list(rows.values()), "id long, month string, n long"), batch)
+        assert sorted(map(tuple, table.read().collect()), key=str) == sorted(expected.values(), key=str)
+        after = table.index_parts()
+        assert batch == 0 or sum(after[b] != before[b] for b in after) <= 3
+        assert max(map(len, after.values())) <= 8
+    found = table.find(spark.createDataFrame([(3,), (None,), (99,)], "id long"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([expected[3], expected[None]], key=str)
+    assert table.find(spark.createDataFrame([], "id long")) is None
+
+
+def test_a_month_with_most_orders_is_written_by_many_tasks(spark):
+    table = PartitionedTable(spark, scratch_path(spark, "hot-month"), ["id"], F.col("month"), ["id"], index_buckets=4)
+    month = F.when(F.col("id") % 10 > 0, "2018-01").otherwise(F.concat(F.lit("2017-1"), F.col("id") % 3))
+    rows = spark.range(0, 200_000, 1, 16).select("id", month.alias("month"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        table.upsert(rows, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
+    sizes = [r["count"] for r in table.read().groupBy(task).count().collect()]
+    assert len(sizes) >= 8 and max(sizes) <= 2 * sum(sizes) / len(sizes)
+
+
 def test_finished_exports_are_not_applied_again(spark, folder):
     raw = RawTables(spark, folder)
-    month = F.date_format("order_purchase_timestamp", "yyyy-MM")
-    table = PartitionedTable(spark, scratch_path(spark, "order-fact"), ["order_id"], month, ["order_id"])
+    table = order_fact_table(spark, scratch_path(spark, "order-fact"))
     assert len(refresh_order_fact(table, raw)) == raw.fact_order_change.select("exported_at").distinct().count()
     parts = table.partitions()
     assert refresh_order_fact(table, raw) == []
