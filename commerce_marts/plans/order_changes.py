@@ -28,7 +28,7 @@ def fact_of_orders(orders: DataFrame, raw: RawTables, some: bool = True) -> Data
     return order_fact(clean_orders(orders), clean_order_items(items), clean_payments(payments), clean_reviews(reviews))
 
 
-def order_fact_table(spark: SparkSession, path: str, index_buckets: int = 64) -> PartitionedTable:
+def order_fact_table(spark: SparkSession, path: str, index_buckets: int = 16) -> PartitionedTable:
     """The order fact by purchase month, with an index of the month that each order is in."""
     month = F.date_format("order_purchase_timestamp", "yyyy-MM")
     return PartitionedTable(spark, path, ["order_id"], month, ["order_id"], index_buckets)

@@ -33,7 +33,7 @@ MOST_INDEX_PARTS = 8
 class PartitionedTable:
     """``index_buckets`` is needed where a key may change its partition; 0 keeps no index.
 
-    Choose it so that the keys of one bucket fit a task.
+    A batch reads the whole buckets of its keys, so more of them help small batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], partition: Column,

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from commerce_marts.plans.common import store_for_run
+from commerce_marts.plans.customer_changes import GOLD_DIM_CUSTOMERS_INCREMENTAL_SQL, CustomerMart
 from commerce_marts.plans.erasure import ERASED_TABLES, erase_buyers
 from commerce_marts.plans.exports import nested_orders, order_documents
 from commerce_marts.plans.feed_periods import rated_periods
@@ -85,6 +86,17 @@ def test_finished_exports_are_not_applied_again(spark, folder):
     assert table.partitions() == parts
 
 
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_customer_mart_after_exports(spark, data_root, name):
+    """Equal to a rebuild after each export; a rerun changes nothing."""
+    folder = os.path.join(data_root, name)
+    raw, mart = RawTables(spark, folder), CustomerMart(spark, scratch_path(spark, "customer-mart"), parts=3)
+    assert len(mart.refresh(raw)) == 3
+    assert_same(mart.read(), duck(folder), GOLD_DIM_CUSTOMERS_INCREMENTAL_SQL)
+    assert mart.read().where("last_changed_at is not null").count() > 0
+    assert mart.refresh(raw) == []
+
+
 def test_documents_in_files_equal_the_orders(spark, folder):
     nested = nested_orders(RawTables(spark, folder))
     documents = order_documents(spark, folder)
