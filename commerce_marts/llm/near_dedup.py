@@ -23,6 +23,8 @@ from commerce_marts.llm.tables import ROW_KEY, hash_bits, keep_likely, maybe_set
 
 #: 24 bands of 4: two documents at a similarity of 0.85 miss all bands once in 50 million times, at 0.8 once in 300,000.
 BANDS, ROWS, BATCH = 24, 4, 32
+#: Texts whose shingles a task holds at once while reading.
+SLICE = 500
 #: Members of a candidate group that one task compares with as many others.
 BLOCK = 512
 
@@ -44,12 +46,27 @@ def least_matches(threshold: float, miss: float, n: int = BANDS * ROWS, batch: i
     return needed
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, SLICE) for batch in batches for start in range(0, len(batch), SLICE))
+
+
+def hash_sets(column: pa.ChunkedArray) -> list[np.ndarray]:
+    """The 64-bit hashes in every value of a binary column, without copying them."""
+    found = []
+    for chunk in column.chunks:
+        _, ends, data = chunk.buffers()
+        if len(chunk):
+            ends = np.frombuffer(ends, np.int32)[chunk.offset : chunk.offset + len(chunk) + 1].tolist()
+            found += [np.frombuffer(data, np.uint8)[a:b].view(np.uint64) if b > a else np.empty(0, np.uint64) for a, b in zip(ends, ends[1:])]
+    return found
+
+
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """ROW_KEY, doc_id, n_shingles, wording (a digest of the words), bands and signature per row."""
     minhash = MinHash(BANDS * ROWS)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             sizes, wordings, bands, signed = [], [], [], []
             for text in batch.column("text").to_pylist():
                 shingles = shingle_set(text or b"", shingle_words)
@@ -86,7 +103,7 @@ def linker(threshold: float, miss: float) -> Callable[[pa.Table], pa.Table]:
     def link(rows: pa.Table) -> pa.Table:
         ids = rows.column("id").to_numpy()
         block = rows.column("block").to_numpy()
-        sets = [np.frombuffer(x, np.uint64) for x in rows.column("shingles").to_pylist()]
+        sets = hash_sets(rows.column("shingles"))
         sizes = np.array([len(x) for x in sets])
         signed = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint16).reshape(len(ids), -1)
         across = rows.column("first")[0].as_py() != rows.column("second")[0].as_py()
@@ -148,7 +165,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     likely = docs.where(maybe_set(bits, F.xxhash64(*ROW_KEY))).select(*ROW_KEY, F.col("text").cast("binary").alias("text"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             shingles = [shingle_set(text or b"", shingle_words).tobytes() for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ROW_KEY), pa.array(shingles, pa.binary())], [*ROW_KEY, "shingles"])
 

@@ -21,10 +21,11 @@ def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` to the shared work folder and return the written rows.
 
     Later jobs read the files instead of computing the plan again, also when an
-    executor is lost, and the planner knows the table's size.
+    executor is lost, and the planner knows the table's size. Tasks hold only a
+    small group of rows in memory while writing.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path, **options)
+    df.write.options(**{"parquet.block.size": 16 << 20}).parquet(path, **options)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
