@@ -15,14 +15,16 @@ from commerce_marts.llm.exact_dedup import mark_exact_copies
 from commerce_marts.llm.language_id import UNKNOWN, identify_languages, train
 from commerce_marts.llm.near_dedup import near_duplicate_groups
 from commerce_marts.llm.packing import join_pieces, pack, tokenized_pieces
-from commerce_marts.llm.tables import read_table, stored, with_row_key, without_rows
+from commerce_marts.llm.tables import ROW_KEY, read_table, stored, with_row_key, without_rows
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those without text or without a letter."""
+    """Drop documents in no language: without a letter, or far less like any known language than like random bytes."""
     docs = with_row_key(docs)
-    found = identify_languages(docs, train(docs))
-    return without_rows(docs, found.where(f"not has_letter and lang_pred = '{UNKNOWN}'"))
+    trees = train(docs)
+    if trees is None:  # no labels to learn from
+        return docs.drop(*ROW_KEY)
+    return without_rows(docs, identify_languages(docs, trees).where(f"lang_pred = '{UNKNOWN}' or bits_saved < -64"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
