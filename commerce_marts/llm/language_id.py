@@ -126,37 +126,34 @@ def train(labelled: DataFrame, texts_per_language: int = 3000, table_bytes: int
 
 
 def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
-    """ROW_KEY, doc_id, lang_pred, score (0 to 1) and bits_saved for every row of ``docs``.
+    """ROW_KEY, doc_id, lang_pred and score (0 to 1) for every row of ``docs``.
 
-    Only ``text`` is looked at. A null text or one without a letter is ``und`` with score 0
-    and nothing saved, and so is every text if ``trees`` is None. The score is the language's share of the
+    Only ``text`` is looked at. A null text or one without a letter is ``und`` with score 0,
+    and so is every text if ``trees`` is None. The score is the language's share of the
     texts' probabilities under all languages; of equally probable ones, the first by name wins.
-    ``bits_saved`` tells how much shorter the text's code in that language is than the text.
     """
     model = docs.sparkSession.sparkContext.broadcast(trees)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = model.value
         for batch in batches:
-            names, scores, gains = [], [], []
+            names, scores = [], []
             for text in batch.column("text").to_pylist():
-                name, score, saved = UNKNOWN, 0.0, None
+                name, score = UNKNOWN, 0.0
                 if text and trees and any(map(str.isalpha, text.decode("utf-8", "replace"))):
                     bits = trees.code_lengths(text)
                     best = int(bits.argmin())
-                    saved = 8 * len(text) - float(bits[best])
                     name, score = trees.languages[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())
                 names.append(name)
                 scores.append(score)
-                gains.append(saved)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in (*ROW_KEY, "doc_id")), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(gains, pa.float64())],
-                [*ROW_KEY, "doc_id", "lang_pred", "score", "bits_saved"],
+                [*(batch.column(c) for c in (*ROW_KEY, "doc_id")), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                [*ROW_KEY, "doc_id", "lang_pred", "score"],
             )
 
     rows = with_row_key(docs).select(*ROW_KEY, "doc_id", F.col("text").cast("binary").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(predict, f"{ROW_KEY[0]} long, {ROW_KEY[1]} long, doc_id {id_type}, lang_pred string, score double, bits_saved double")
+    return rows.mapInArrow(predict, f"{ROW_KEY[0]} long, {ROW_KEY[1]} long, doc_id {id_type}, lang_pred string, score double")
 
 
 def held_out() -> Column:
