@@ -9,22 +9,30 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commerce_marts.llm.decontaminate import benchmark_overlap
 from commerce_marts.llm.exact_dedup import mark_exact_copies
-from commerce_marts.llm.language_id import UNKNOWN, identify_languages, train
+from commerce_marts.llm.language_id import identify_languages, train
 from commerce_marts.llm.near_dedup import near_duplicate_groups
 from commerce_marts.llm.packing import join_pieces, pack, tokenized_pieces
 from commerce_marts.llm.tables import ROW_KEY, read_table, stored, with_row_key, without_rows
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: without a letter, or far less like any known language than like random bytes."""
+#: Languages of the corpus; documents in others go.
+LANGUAGES = ("de", "en", "es", "fr")
+
+
+def keep_wanted_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop documents that aren't in one of LANGUAGES, as those without text or without a letter.
+
+    If no document has a label to learn from, all stay.
+    """
     docs = with_row_key(docs)
     trees = train(docs)
-    if trees is None:  # no labels to learn from
+    if trees is None:
         return docs.drop(*ROW_KEY)
-    return without_rows(docs, identify_languages(docs, trees).where(f"lang_pred = '{UNKNOWN}' or bits_saved < -64"))
+    return without_rows(docs, identify_languages(docs, trees).where(~F.col("lang_pred").isin(*LANGUAGES)))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +60,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("language_id", keep_known_languages),
+    ("language_id", keep_wanted_languages),
     ("exact_dedup", drop_exact_copies),
     ("near_dedup", drop_near_copies),
     ("decontamination", drop_benchmark_texts),
