@@ -26,7 +26,7 @@ from commerce_marts.llm.tables import read_table, stored
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Merging in Spark takes time with the square of a word's length; longer ones are merged with a heap.
 LONGEST = 128
-#: Characters of text that are numbered, and whose rare words are merged, together.
+#: Bytes of text that are numbered, and whose rare words are merged, together.
 BLOCK = 1 << 22
 BUCKETS = 1 << 16
 #: Merges are compared by rank * PLACES + place in the word.
@@ -122,11 +122,16 @@ class WordNumbers(dict):
             return self.of_words(text)
 
 
-def blocks(texts: list[str], size: int) -> Iterator[slice]:
-    """Cuts ``texts`` into runs of about ``size`` characters."""
-    block = np.cumsum([len(text) for text in texts]) // size
-    cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
-    return (slice(start, end) for start, end in zip(cuts, cuts[1:]) if start < end)
+def blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """The rows of ``batches`` in runs of about ``size`` bytes of text, and their texts."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy()
+        run = np.cumsum(lengths, dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            if start < end:
+                block = batch.slice(start, end - start)
+                yield block, [text or "" for text in block.column("text").to_pylist()]
 
 
 def rank_table(spark: SparkSession, ranks: dict[bytes, int]) -> Column:
@@ -190,12 +195,10 @@ def frequent_words(texts: DataFrame, ranks: dict[bytes, int], most: int) -> Data
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordNumbers({}, shared.value)
-        for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            for block in blocks(texts, BLOCK):
-                found = np.frombuffer(b"".join(map(words.of_text, texts[block])), "<i4")
-                yield pa.RecordBatch.from_arrays([pa.array(words.own, pa.binary()), pa.array(np.bincount(found, minlength=len(words.own)))], ["word", "n"])
-                words.start_block()
+        for _, texts in blocks(batches, BLOCK):
+            found = np.frombuffer(b"".join(map(words.of_text, texts)), "<i4")
+            yield pa.RecordBatch.from_arrays([pa.array(words.own, pa.binary()), pa.array(np.bincount(found, minlength=len(words.own)))], ["word", "n"])
+            words.start_block()
 
     counts = texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = stored(counts.select("word", F.floor(8 * F.log2("n")).alias("level")), "word-counts")
@@ -245,13 +248,10 @@ def encode(docs: DataFrame, rank_file: str, remembered: int = 1 << 19, decoded:
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordNumbers(*common_words.value)
-        for batch in batches:
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            for block in blocks(texts, BLOCK):
-                numbers = [words.of_text(text) for text in texts[block]]
-                columns = (batch.column("doc_id")[block], pa.array(numbers, pa.binary()), pa.array(words.own, pa.binary()))
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(c)], c) for c in columns], ["doc_id", "numbers", "own"])
-                words.start_block()
+        for block, texts in blocks(batches, BLOCK):
+            columns = (block.column("doc_id"), pa.array(map(words.of_text, texts), pa.binary()), pa.array(words.own, pa.binary()))
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(c)], c) for c in columns], ["doc_id", "numbers", "own"])
+            words.start_block()
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, pieces = common_ids.value

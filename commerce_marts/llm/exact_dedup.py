@@ -60,7 +60,7 @@ def text_recipes(docs: DataFrame, id_bits: int = 64) -> DataFrame:
     def recipes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shas, ids, digests = [], [], []
-            for text in batch.column("text").to_pylist():
+            for text in (value.as_py() for value in batch.column("text")):
                 text = normalized(text or b"")
                 shas.append(hashlib.sha256(text).hexdigest())
                 digests.append([hashlib.sha256(chunk).digest() for chunk in cut(text)])

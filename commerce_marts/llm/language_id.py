@@ -138,7 +138,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame
         trees = model.value
         for batch in batches:
             names, scores = [], []
-            for text in batch.column("text").to_pylist():
+            for text in (value.as_py() for value in batch.column("text")):
                 name, score = UNKNOWN, 0.0
                 if text and trees and any(map(str.isalpha, text.decode("utf-8", "replace"))):
                     bits = trees.code_lengths(text)
