@@ -89,7 +89,7 @@ class WordNumbers(dict):
         for part in self.rare:
             self.pop(part, None)
         self.rare, self.own = [], {}
-        if len(self) > 1 << 18:
+        if len(self) > 1 << 16:
             self.clear()
 
     def number(self, word: bytes) -> bytes:
@@ -231,7 +231,7 @@ def join_pieces(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces.take(ids.flatten())), b"")
 
 
-def encode(docs: DataFrame, rank_file: str, remembered: int = 1 << 19, decoded: bool = False) -> DataFrame:
+def encode(docs: DataFrame, rank_file: str, remembered: int = 1 << 18, decoded: bool = False) -> DataFrame:
     """doc_id and ``ids``, the token ids of the text, for every row of ``docs`` (doc_id, text).
 
     With ``decoded``, also the bytes that the ids decode to, so that they can be checked at once.
