@@ -7,6 +7,7 @@ replaces, and a column-store table that each run appends to (sorted by id).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -46,11 +47,20 @@ class FeedStores:
     jdbc_url: str | None = None
     jdbc_options: dict[str, str] | None = None
 
-    def replace_rows(self, df: DataFrame) -> None:
+    def replace_rows(self, df: DataFrame, run_id: str) -> None:
+        if not self.jdbc_url:
+            self.store.publish(REPLACED_TABLE, df, run_id=run_id)
+            return
+        jdbc.replace_table(df, self.jdbc_url, REPLACED_TABLE, self.jdbc_options)
+        self.store.fs.touch(self._replaced_mark(run_id))
+
+    def has_replaced(self, run_id: str) -> bool:
         if self.jdbc_url:
-            jdbc.replace_table(df, self.jdbc_url, REPLACED_TABLE, self.jdbc_options)
-        else:
-            self.store.publish(REPLACED_TABLE, df)
+            return self.store.fs.exists(self._replaced_mark(run_id))
+        return self.store.written_by(REPLACED_TABLE, run_id)
+
+    def _replaced_mark(self, run_id: str) -> str:
+        return f"{self.store.table_dir('feed_runs')}/{run_id}-replaced"
 
     def read_replaced(self, spark: SparkSession) -> DataFrame:
         if self.jdbc_url:
@@ -58,22 +68,36 @@ class FeedStores:
         return self.store.read(REPLACED_TABLE)
 
 
-def run_feed(payloads: DataFrame, stores: FeedStores) -> DataFrame:
+def run_feed(payloads: DataFrame, stores: FeedStores, run_id: str | None = None) -> DataFrame:
     """Set unreadable payloads aside, then replace and append the rated products.
 
-    The parsed rows are persisted once so both writes reuse one parse.
+    The parsed rows are persisted once so both writes reuse one parse. To retry a run that
+    stopped, give its ``run_id`` again: only the writes that it hasn't finished are made, so
+    every run is once in each table. Without one, each call is a run of its own.
     """
+    run_id, store = run_id or uuid.uuid4().hex, stores.store
     parsed = parse_payloads(payloads)
-    stores.store.append(QUARANTINE_TABLE, unreadable_payloads(parsed), ("payload_id",))
+    if not store.written_by(QUARANTINE_TABLE, run_id):
+        store.append(QUARANTINE_TABLE, unreadable_payloads(parsed), ("payload_id",), run_id)
     rows = rated_products(product_snapshots(parsed)).persist()
     try:
-        stores.replace_rows(rows)
-        stores.store.append(APPENDED_TABLE, rows, ("id_produk",))
+        if not stores.has_replaced(run_id):
+            stores.replace_rows(rows, run_id)
+        if not store.written_by(APPENDED_TABLE, run_id):
+            store.append(APPENDED_TABLE, rows, ("id_produk",), run_id)
     finally:
         rows.unpersist()
     return rows
 
 
+def copies_per_store(spark: SparkSession, stores: FeedStores) -> DataFrame:
+    """How often each product row is in the replaced and in the appended table."""
+    replaced = stores.read_replaced(spark).withColumn("store", F.lit("replaced"))
+    appended = stores.store.read_appended(APPENDED_TABLE).withColumn("store", F.lit("appended"))
+    both = replaced.unionByName(appended)
+    return both.groupBy("store", *FEED_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+
+
 def rated_products_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Run the feed once over the landed payloads; return the replaced table."""
     stores = FeedStores(store_for_run(spark, "feed"))
@@ -90,10 +114,7 @@ def rated_products_rerun(spark: SparkSession, raw_dir: str, runs: int = 2) -> Da
     payloads = read_raw(spark, raw_dir, "feed_payload")
     for _ in range(runs):
         run_feed(payloads, stores)
-    replaced = stores.read_replaced(spark).withColumn("store", F.lit("replaced"))
-    appended = stores.store.read_appended(APPENDED_TABLE).withColumn("store", F.lit("appended"))
-    both = replaced.unionByName(appended)
-    return both.groupBy("store", *FEED_COLUMNS).agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
+    return copies_per_store(spark, stores)
 
 
 def feed_preview(spark: SparkSession, raw_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:

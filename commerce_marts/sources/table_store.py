@@ -62,9 +62,10 @@ class TableStore:
         df: DataFrame,
         sort_keys: Sequence[str] = (),
         partitions: int | None = None,
+        run_id: str | None = None,
     ) -> str:
         """Write ``df`` as a new version sorted within files, then publish it."""
-        path = f"{self.table_dir(name)}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.table_dir(name)}/v-{time.time_ns():020d}-{run_id or uuid.uuid4().hex[:8]}"
         out = df
         if partitions is not None:
             out = out.repartition(partitions)
@@ -77,9 +78,16 @@ class TableStore:
     def row_count(self, name: str) -> int:
         return self.read(name).count()
 
-    def append(self, name: str, df: DataFrame, sort_keys: Sequence[str] = ()) -> str:
+    def written_by(self, name: str, run_id: str) -> bool:
+        """Whether the run has published a version or batch of the table.
+
+        Publishing and recording the run are one step, so a stop can't fall between them.
+        """
+        return any(path.endswith(f"-{run_id}") for path in (*self.versions(name), *self.batches(name)))
+
+    def append(self, name: str, df: DataFrame, sort_keys: Sequence[str] = (), run_id: str | None = None) -> str:
         """Add ``df`` to an append-only table as one new published batch."""
-        path = f"{self.table_dir(name)}/b-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.table_dir(name)}/b-{time.time_ns():020d}-{run_id or uuid.uuid4().hex[:8]}"
         out = df
         if sort_keys:
             out = out.sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in sort_keys])
