@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from math import exp, log
 
@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 
 from commerce_marts.llm.tables import read_table
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>=\s*(?:"[^"]*"|'[^']*')|[^>])*+)>""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME = re.compile(r"[a-z]+")
+#: Words after which a compound name still names what it holds: a comment-list holds comments, but a has-sidebar no sidebar.
+_HOLDERS = {"area", "bar", "block", "box", "container", "form", "inner", "item", "items", "links", "list", "posts", "section", "slot", "thread", "unit", "wrap", "wrapper"}
 _RAW = {"noscript", "script", "style", "template", "textarea", "title"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "em", "font", "i", "kbd", "label", "mark", "q", "s", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr"}
@@ -31,12 +33,25 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "em", "font", "i", "k
 OTHER_TAGS = ("aside", "button", "dialog", "footer", "form", "header", "menu", "nav", "select")
 OTHER_NAMES = (
     "ad", "ads", "advert", "advertisement", "alert", "banner", "breadcrumb", "comment", "comments", "complementary", "consent", "contentinfo",
-    "cookie", "disclaimer", "footer", "header", "login", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
+    "cookie", "disclaimer", "discussion", "disqus", "footer", "header", "login", "menu", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup",
     "promo", "promotion", "related", "replies", "reply", "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 )
 MAIN_NAMES = ("article", "body", "content", "entry", "main", "post", "story", "text")
 
 
+def element_names(attributes: str) -> set[str]:
+    """What classes, id and role call an element, as far as it is known."""
+    found = set()
+    for value in _NAMED.findall(attributes):
+        for name in "".join(value).lower().split():
+            parts = _NAME.findall(name)
+            while len(parts) > 1 and parts[-1] in _HOLDERS:
+                parts.pop()
+            if parts and not {"has", "no", "with"} & set(parts[:-1]):
+                found.add(parts[-1])
+    return found & _NAME_FEATURES
+
+
 class Block:
     """Text between two block-level tags, the share of it in links, and what stands around it."""
 
@@ -55,7 +70,9 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     open_tags: list[tuple[str, frozenset[str]]] = [("", frozenset())]
     parts: list[str] = []
+    opened: Counter[str] = Counter()
     linked = at = links = 0
+    last = page.rfind(">") + 1
 
     def finish() -> None:
         nonlocal linked
@@ -66,35 +83,41 @@ def page_blocks(page: str) -> list[Block]:
             parts.clear()
             linked = 0
 
-    while match := _TOKEN.search(page, at):
+    while match := _TOKEN.search(page, at, last):
         if match.start() > at:
             parts.append(page[at : match.start()])
             linked += (match.start() - at) * (links > 0)
         at = match.end()
         if match[2] is None:
+            if match[0].startswith("<!--") and not match[0].endswith("-->"):
+                at = len(page)
             continue
         tag = match[2].lower()
         if tag not in _INLINE:
             finish()
         if match[1]:
-            if any(tag == name for name, _ in open_tags[1:]):
-                while open_tags[-1][0] != tag:
-                    links -= open_tags.pop()[0] == "a"
-                links -= open_tags.pop()[0] == "a"
+            while opened[tag]:
+                closed = open_tags.pop()[0]
+                opened[closed] -= 1
+                links -= closed == "a"
+                if closed == tag:
+                    break
         elif tag in _RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in _VOID and not match[3].endswith("/"):
             if tag in ("p", "li") and open_tags[-1][0] == tag:
                 open_tags.pop()
+                opened[tag] -= 1
             around = open_tags[-1][1]
-            names = {n for value in _NAMED.findall(match[3]) for n in _NAME.findall("".join(value).lower())} if "=" in match[3] else ()
+            names = element_names(match[3]) if "=" in match[3] and tag not in ("html", "body") else ()
             if tag not in _INLINE or names:
                 around = around | {f"<{tag}>", *names}
             open_tags.append((tag, around))
+            opened[tag] += 1
             links += tag == "a"
     if at < len(page):
-        parts.append(page[at:])
+        parts.append(page[at:].partition("<!--")[0])
     finish()
     return blocks
 
@@ -171,7 +194,7 @@ def labelled_layouts() -> list[tuple[str, set[str]]]:
         attribute = "" if name[0] == "<" else f' class="{name}"'
         other = f"<{tag}{attribute}><p>{'Other text that is no part of it. ' * (1 + i % 4)}</p><a href='/x'>More</a></{tag}>"
         wrap = (("<article>", "</article>"), ("<main>", "</main>"), (f'<div class="{MAIN_NAMES[i % len(MAIN_NAMES)]}">', "</div>"), ("<div>", "</div>"))[i % 4]
-        inside = other if i % 3 == 0 and i % 4 != 3 else ""
+        inside = other if (i % 3 == 0 or name[0] == "<") and i % 4 != 3 else ""
         main = [f"Heading {i}", f"{long}{i}", f"{short} {i}", f"{long}{i} again."]
         body = f"<h1>{main[0]}</h1><p>{main[1]}<p>{main[2]}</p>{inside}<p>{main[3]}</p>"
         pages.append((f"<body><nav><ul><li><a href='/'>Home</a></li><li><a href='/b'>News</a></li></ul></nav>{other}{wrap[0]}{body}{wrap[1]}{other}<footer>&copy; Some site. All of it.</footer></body>", set(main)))
