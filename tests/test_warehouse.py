@@ -92,3 +92,13 @@ def test_a_write_that_breaks_off_leaves_the_earlier_version(spark, sf0001):
     assert store.read("fact_order_item").count() == items.count()
     store.publish("fact_order_item", items.limit(5))
     assert store.read("fact_order_item").count() == 5
+
+
+def test_order_fact_moves_every_item_once(spark):
+    from commerce_marts.plans.gold import items_per_order
+
+    rows = [("a", 1, "p", "s", 1.0, 0.5), ("a", 2, "p", "t", 2.0, 0.5), ("a", 2, None, "t", 2.0, 0.5), (None, 1, "p", "s", 1.0, 0.5)]
+    items = spark.createDataFrame(rows, "order_id string, order_item_id long, product_id string, seller_id string, price double, freight_value double")
+    found = items_per_order(items)
+    assert [(r.order_id, r.item_count, r.unique_products, r.unique_sellers) for r in found.collect()] == [("a", 2, 1, 2)]
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
