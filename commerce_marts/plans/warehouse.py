@@ -60,6 +60,7 @@ def refresh_warehouse(
     full_refresh: bool = False,
     on_table_written: Callable[[str], None] | None = None,
     workers: int = 8,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Load raw tables, build seven silver tables and four gold marts.
 
@@ -67,8 +68,12 @@ def refresh_warehouse(
     fails is not written and nothing downstream of it is rebuilt; the refresh
     raises ``RefreshFailed`` once every buildable table is written. Tables of
     one layer are independent and are written by up to ``workers`` concurrent
-    jobs. Returns (table_name, row_count) for every table written, in build
-    order.
+    jobs. ``on_table_written`` hears of every table that is complete.
+
+    To go on after a stop, start again with the same inputs and the same
+    ``run_id``: tables whose current version this run has published stay as they
+    are, and only the others are built. Without a ``run_id`` all are built anew.
+    Returns (table_name, row_count) for every table of the run, in build order.
     """
     written: set[str] = set()
     failed: dict[str, str] = {}
@@ -84,11 +89,14 @@ def refresh_warehouse(
             else:
                 raise error
 
-    run_layer([(name, lambda n=name: store.publish(n, sources[n]())) for name in RAW_TABLES], raw_layer=True)
+    def unless_done(name: str, build: Callable[[], object]) -> tuple[str, Callable[[], object]]:
+        return name, (lambda: None) if run_id and store.is_current(name, run_id) else build
+
+    run_layer([unless_done(name, lambda n=name: store.publish(n, sources[n](), run_id=run_id)) for name in RAW_TABLES], raw_layer=True)
 
     raw = {name: store.read(name) for name in RAW_TABLES if name in written}
     run_layer([
-        (name, lambda n=name: store.publish(n, build_silver_model(n, raw), SILVER_SORT_KEYS[n]))
+        unless_done(name, lambda n=name: store.publish(n, build_silver_model(n, raw), SILVER_SORT_KEYS[n], run_id=run_id))
         for name in SILVER_ORDER
         if all(t in raw for t in SILVER_INPUTS[name])
     ])
@@ -98,11 +106,11 @@ def refresh_warehouse(
 
     def build_mart(name: str) -> None:
         if name == "gold_fct_orders":
-            upsert_order_fact(store, build_gold_model(name, silver), full_refresh=full_refresh)
+            upsert_order_fact(store, build_gold_model(name, silver), full_refresh=full_refresh, run_id=run_id)
         else:
-            store.publish(name, build_gold_model(name, silver), GOLD_SORT_KEYS[name])
+            store.publish(name, build_gold_model(name, silver), GOLD_SORT_KEYS[name], run_id=run_id)
 
-    run_layer([(name, lambda n=name: build_mart(n)) for name in marts])
+    run_layer([unless_done(name, lambda n=name: build_mart(n)) for name in marts])
 
     if failed:
         raise RefreshFailed(f"raw tables not loaded: {failed}")

@@ -94,6 +94,23 @@ def test_a_write_that_breaks_off_leaves_the_earlier_version(spark, sf0001):
     assert store.read("fact_order_item").count() == 5
 
 
+def test_a_stopped_refresh_goes_on_where_it_ended(spark, sf0001):
+    store = TableStore(spark, os.path.join(tempfile.mkdtemp(prefix="run-"), "wh"))
+    sources = parquet_sources(spark, sf0001)
+
+    def stop(name):
+        if name == "silver_dim_sellers":
+            raise InterruptedError(name)
+
+    with pytest.raises(InterruptedError):
+        refresh_warehouse(spark, sources, store, on_table_written=stop, run_id="night1")
+    assert not store.exists("gold_fct_orders")
+    counts = {r.table_name: r.row_count for r in refresh_warehouse(spark, sources, store, run_id="night1").collect()}
+    assert len(counts) == 19 and all(len(store.versions(name)) == 1 for name in counts)
+    refresh_warehouse(spark, sources, store, run_id="night2")
+    assert all(len(store.versions(name)) == 2 for name in counts)
+
+
 def test_order_fact_moves_every_item_once(spark):
     from commerce_marts.plans.gold import items_per_order
 
