@@ -4,9 +4,9 @@ Only lengths matter for packing, and there are at most ``capacity`` different on
 number of pieces of each length is counted, and a linear program over configurations (sets
 of lengths that fit one sequence) is solved on these counts by multiplicative weights: each
 step prices the lengths by how well they are covered so far, and a knapsack dynamic program
-finds the configuration of the highest price. The mixture is rounded down, the pieces
-left over (most of them, if few share a length) are packed best fit, and every piece looks up its place in the plan. Then the
-token ids are brought together by sequence.
+finds the configurations of the highest price. The few pieces that fill no sequence any more
+are packed best fit, and every piece looks up its place in the plan. Then the token ids are
+brought together by sequence.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import json
 import os
 import re
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 from operator import itemgetter
 
@@ -33,10 +34,11 @@ CAPACITY, END_ID = 4096, 1
 _RANKS = 1 << 44
 
 
-def best_configuration(prices: np.ndarray) -> list[int]:
-    """Lengths that fit together and have the highest total of ``prices[length]``.
+def best_values(prices: np.ndarray) -> np.ndarray:
+    """For every room up to the capacity, the first length of the best set that fits, 0 to leave a token empty.
 
-    The last index of ``prices`` is the capacity. A length may be used again and again.
+    The best set has the highest total of ``prices[length]``; what room it leaves is filled in the same
+    way. The last index of ``prices`` is the capacity. A length may be used again and again.
     """
     capacity = len(prices) - 1
     values = np.where(prices > 0, prices, -np.inf).astype(np.float32)
@@ -49,35 +51,38 @@ def best_configuration(prices: np.ndarray) -> list[int]:
             best[room], chosen[room] = totals[i], i + 1
         else:
             best[room] = best[room - 1]
-    found, room = [], capacity
-    while room:
-        if chosen[room]:
-            found.append(int(chosen[room]))
-        room -= chosen[room] or 1
-    return found
+    return chosen
 
 
-def solve_mixture(left: np.ndarray, steps: int) -> list[tuple[list[int], int]]:
+def solve_mixture(left: np.ndarray) -> list[tuple[list[int], int]]:
     """Configurations and how often to use each, in whole numbers; lowers ``left`` accordingly.
 
     A length starts at a price in proportion to it and a little more if it is long, so that long
-    pieces, which fit fewer others, are placed first. Each step uses the best configuration for
-    half of the pieces that it can still get, and lowers the prices of what it covered.
+    pieces, which fit fewer others, are placed first. Each step goes through the lengths, longest
+    first, and takes the best configuration with each of them for half of the pieces that it can
+    still get, if it leaves no room empty. Then it lowers the prices of what it covered. It ends
+    when no such configuration is found any more.
     """
-    need = np.maximum(left, 1)
+    capacity, need = len(left) - 1, np.maximum(left, 1)
     share = np.arange(len(left)) / len(left)
     prices = share * (1 + share / 5)
-    mixture = []
-    for _ in range(steps):
-        configuration = best_configuration(np.where(left > 0, prices, 0))
-        lengths, uses = np.unique(np.array(configuration, np.int64), return_counts=True)
-        if not configuration:
-            break
-        times = int(-(-(left[lengths] // uses).min() // 2))
-        if times:
-            mixture.append((configuration, times))
-            left[lengths] -= times * uses
-        prices[lengths] *= np.exp(-0.1 * np.maximum(times, 1) * uses / need[lengths])
+    mixture, found = [], True
+    while found:
+        found, before = False, left.copy()
+        chosen = best_values(np.where(left > 0, prices, 0)).tolist()
+        for length in np.flatnonzero(left)[::-1].tolist():
+            configuration, room = [length], capacity - length
+            while room and chosen[room]:
+                configuration.append(chosen[room])
+                room -= chosen[room]
+            uses = Counter(configuration)
+            times = 0 if room else -(-min(int(left[x]) // n for x, n in uses.items()) // 2)
+            if times:
+                found = True
+                mixture.append((configuration, times))
+                for x, n in uses.items():
+                    left[x] -= times * n
+        prices *= np.exp(-0.1 * (before - left) / need)
     return mixture
 
 
@@ -103,7 +108,7 @@ def best_fit(left: np.ndarray, at_once: int = 20_000) -> list[tuple[list[int], i
     return packed
 
 
-def packing_plan(counts: np.ndarray, capacity: int = CAPACITY, steps: int = 150) -> pd.DataFrame:
+def packing_plan(counts: np.ndarray, capacity: int = CAPACITY) -> pd.DataFrame:
     """Where the pieces of each length go.
 
     ``counts[length]`` is the number of pieces. Row by row, the pieces of ``length`` with ranks
@@ -113,7 +118,7 @@ def packing_plan(counts: np.ndarray, capacity: int = CAPACITY, steps: int = 150)
     left = counts.astype(np.int64).copy()
     mixture = [([capacity], int(left[capacity]))]
     left[capacity] = 0
-    mixture += solve_mixture(left, steps)
+    mixture += solve_mixture(left)
     mixture += best_fit(left)
     rows, sequence, used = [], 0, np.zeros(capacity + 1, np.int64)
     for configuration, times in mixture:
