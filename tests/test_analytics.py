@@ -198,3 +198,13 @@ def test_scans_are_pruned(spark, sf0001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "payment_type" in plan and "PushedFilters" in plan
     assert os.path.isdir(sf0001)
+
+
+def test_popular_products_are_listed_by_several_tasks(spark):
+    from commerce_marts.plans.models import popular_products
+
+    bought = spark.createDataFrame([(f"b{i}", i % 5 + 1) for i in range(200)], "customer_unique_id string, place long")
+    products = spark.createDataFrame([(f"p{i}", 100 - i, i) for i in range(1, 9)], "product_id string, buyers long, place long")
+    rows = popular_products(bought, products, 3, 4).select("customer_unique_id", "place", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 600 and len({r["task"] for r in rows}) == 4
+    assert {r["place"] for r in rows if r["customer_unique_id"] == "b1"} == {1, 3, 4}
