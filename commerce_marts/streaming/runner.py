@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from commerce_marts.operators.relational import keyed_upsert
+from commerce_marts.plans.common import cut_lineage
 from commerce_marts.sources.hadoop_fs import HadoopFS
 from commerce_marts.sources.schemas import RAW_SCHEMAS
 from commerce_marts.sources.table_store import TableStore
@@ -76,7 +77,10 @@ class UpsertSink:
         self.store, self.table, self.keys, self.transform = store, table, list(keys), transform
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.transform(batch) if self.transform else batch
+        # The upsert reads the rows twice; computed anew, they would read and write the stream's state twice too.
+        # Streams run without adaptive execution, so the batch would be written as one file per partition of the state.
+        tasks = batch.sparkSession.sparkContext.defaultParallelism
+        rows = cut_lineage((self.transform(batch) if self.transform else batch).repartition(tasks))
         target = self.store.read_before_batch(self.table, batch_id)
         self.store.publish_batch_version(self.table, keyed_upsert(target, rows, self.keys), batch_id, self.keys)
 

@@ -11,7 +11,7 @@ from commerce_marts.plans.common import store_for_run
 from commerce_marts.sources.table_store import TableStore
 from commerce_marts.sources.tables import read_raw
 from commerce_marts.streaming import jobs
-from commerce_marts.streaming.runner import AppendSink, file_stream, run_until_caught_up
+from commerce_marts.streaming.runner import AppendSink, UpsertSink, file_stream, run_until_caught_up
 from oracle import assert_same, duck
 
 
@@ -63,6 +63,21 @@ def test_hourly_counts_survive_a_restart(spark, sf0001):
     assert final.exceptAll(result).count() == 0
 
 
+def test_an_upsert_computes_its_batch_once(spark):
+    sink = UpsertSink(store_for_run(spark, "test-stream"), "counts", ["k"])
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seen(k):
+        computed.add(1)
+        return k
+
+    for batch in (0, 1):
+        sink(spark.range(batch, batch + 10).select(seen("id").alias("k")), batch)
+    assert computed.value == 20
+    assert sink.read().count() == 11
+
+
 def test_dedup_across_batches(spark, sf0001):
     src = arrivals(spark, sf0001, "fact_order")
     sink = AppendSink(store_for_run(spark, "test-stream"), "dedup", ["order_id"])
