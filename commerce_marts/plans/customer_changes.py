@@ -50,8 +50,9 @@ class CustomerMart:
         done = self.mart.last_batch()
         if done is None:
             done = 0
-            self.orders.upsert(self._details(raw.fact_order.distinct(), raw, some=False), done)
-            rows = customers_with_totals(clean_customers(raw.dim_customer), self.orders.read())
+            # Dealt by order and by customer once, the rows aren't moved again to be compared, counted and joined.
+            self.orders.upsert(self._details(raw.fact_order.repartition("order_id").distinct(), raw, some=False), done)
+            rows = customers_with_totals(clean_customers(raw.dim_customer.repartition("customer_id")), self.orders.read())
             self.mart.upsert(rows.withColumn("last_changed_at", F.lit(None).cast("timestamp")), done)
         changes = raw.fact_order_change
         exports = changes.select(F.unix_micros("exported_at").alias("at")).distinct().where(F.col("at") > done).collect()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from commerce_marts.operators.relational import keyed_upsert
 from commerce_marts.sources.hadoop_fs import HadoopFS
-from commerce_marts.sources.table_store import PUBLISHED_MARKER
+from commerce_marts.sources.table_store import COMPRESSION, PUBLISHED_MARKER
 
 PART_COLUMN = "_part"
 BUCKET_COLUMN = "_bucket"
@@ -142,7 +142,7 @@ class PartitionedTable:
             entries = entries.unionByName(old)
         if merged:
             entries = entries.groupBy(BUCKET_COLUMN, "_key").agg(F.max_by("_parts", "_batch").alias("_parts"), F.max("_batch").alias("_batch"))
-        entries.hint("rebalance", F.col(BUCKET_COLUMN)).write.partitionBy(BUCKET_COLUMN).mode("errorifexists").parquet(path)
+        entries.hint("rebalance", F.col(BUCKET_COLUMN)).write.partitionBy(BUCKET_COLUMN).mode("errorifexists").parquet(path, compression=COMPRESSION)
         left = {b: [] if b in merged else parts for b, parts in index.items()}
         for name in self.fs.list_names(path):
             if name.startswith(f"{BUCKET_COLUMN}="):
@@ -165,7 +165,7 @@ class PartitionedTable:
         # Adaptive execution gives a large partition to several tasks and several small ones to one.
         out = merged.hint("rebalance", F.col(PART_COLUMN)).sortWithinPartitions(
             PART_COLUMN, *[F.col(k).asc_nulls_first() for k in self.sort_keys])
-        out.write.partitionBy(PART_COLUMN).mode("errorifexists").parquet(data)
+        out.write.partitionBy(PART_COLUMN).mode("errorifexists").parquet(data, compression=COMPRESSION)
         for p in touched:
             current.pop(p, None)  # a partition that has lost all its rows has no folder
             if self.fs.exists(f"{data}/{PART_COLUMN}={p}"):

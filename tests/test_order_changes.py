@@ -44,6 +44,13 @@ def test_moved_keys_leave_their_old_partition(spark):
     assert set(table.partitions()) == {"a", "b", "d"}
 
 
+def test_partitions_are_stored_with_zstd(spark):
+    """Keys are hexadecimal text, which takes far more room without it."""
+    table = PartitionedTable(spark, scratch_path(spark, "codec"), ["id"], F.col("month"), ["id"], index_buckets=4)
+    table.upsert(spark.createDataFrame([(1, "a"), (2, "b")], "id long, month string"), 0)
+    assert table.read().where("_metadata.file_name not like '%.zstd.parquet'").isEmpty()
+
+
 def test_index_over_many_batches(spark):
     """Random moves, null keys and replays; the index is read and grows only where its keys are."""
     draw, expected = random.Random(5), {}
